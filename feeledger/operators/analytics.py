@@ -326,3 +326,11 @@ def history_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return joined.select(change.alias("change"), *[after[c] for c in after.columns]).filter(
         F.col("change").isNotNull()
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the current-value report returns.
+HISTORY_CURRENT_SQL = """
+SELECT code, yr, unit_value, start_date
+FROM (SELECT *, max(yr) OVER (PARTITION BY code) AS latest FROM value_history)
+WHERE yr = latest AND end_date IS NULL
+"""

@@ -146,3 +146,70 @@ def frequent_codes(charges: DataFrame, share: float = 0.01) -> DataFrame:
     total = coded.agg(F.count(F.lit(1)).alias("n")).scalar()
     per_code = coded.groupBy("code").agg(F.count(F.lit(1)).alias("lines"))
     return per_code.filter(F.col("lines") >= total * F.lit(share))
+
+
+# Reference SQL (DuckDB dialect) stating what the charge queries return; the
+# tables are views named after the stored tables.
+READ_CHARGE_SOURCE_SQL = """
+SELECT c.*,
+       CASE WHEN c.accounting_unit IS NULL THEN NULL
+            ELSE EXISTS (SELECT 1 FROM accounting_units u WHERE u.au = c.accounting_unit) END AS au_selected
+FROM charge_detail c
+"""
+
+CHARGES_IN_UNITS_SQL = """
+SELECT c.charge_id, c.code, c.accounting_unit, u.au_name
+FROM charge_detail c JOIN accounting_units u ON c.accounting_unit = u.au
+"""
+
+BILLED_CODES_SQL = """
+SELECT DISTINCT c.code
+FROM charge_detail c JOIN accounting_units u ON c.accounting_unit = u.au
+WHERE c.code IS NOT NULL
+"""
+
+DUPLICATE_CHARGES_SQL = """
+SELECT charge_id, code, count(*) AS copies
+FROM charge_detail
+GROUP BY charge_id, account_id, service_at, posted_at, accounting_unit, code, modifier,
+         quantity, amount, source_system, note
+HAVING count(*) > 1
+"""
+
+NONSTANDARD_CHARGE_CODES_SQL = """
+SELECT code, kind, lines FROM (
+  SELECT code,
+         CASE WHEN code IS NULL THEN 'null'
+              WHEN code <> trim(code) THEN 'padded'
+              WHEN NOT regexp_full_match(code, '[A-Z0-9]{5}') THEN 'format' END AS kind,
+         count(*) AS lines
+  FROM charge_detail GROUP BY code
+) WHERE kind IS NOT NULL
+"""
+
+LATE_POSTED_CHARGES_SQL = """
+SELECT make_timestamp(year(service_at), month(service_at), 1, 0, 0, 0) AS service_month,
+       count(*) AS lines,
+       count(*) FILTER (WHERE date_diff('microsecond', service_at, posted_at) > 30 * 86400000000) AS late_lines,
+       CAST(max(floor(date_diff('microsecond', service_at, posted_at) / 86400000000)) AS INTEGER) AS max_delay_days
+FROM charge_detail
+GROUP BY 1
+"""
+
+TOP_BILLED_CODES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY lines DESC, code ASC) AS INTEGER) AS rank, code, lines
+FROM (
+  SELECT c.code, count(*) AS lines
+  FROM charge_detail c JOIN accounting_units u ON c.accounting_unit = u.au
+  WHERE c.code IS NOT NULL GROUP BY c.code
+)
+ORDER BY lines DESC, code ASC
+LIMIT 20
+"""
+
+FREQUENT_CODES_SQL = """
+SELECT code, count(*) AS lines
+FROM charge_detail WHERE code IS NOT NULL
+GROUP BY code
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM charge_detail WHERE code IS NOT NULL)
+"""

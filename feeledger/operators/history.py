@@ -29,12 +29,14 @@ from pyspark.sql import Window
 
 from feeledger import schemas
 from feeledger.plans import storage
+from feeledger.plans.sizing import broadcast_if_small
 
 ANY_VERSION = "any_version"
 OPEN_VERSION = "open_version"
 MATCH_RULES = (ANY_VERSION, OPEN_VERSION)
 
 KEY = ["code", "start_date", "end_date"]
+STEP_BROADCAST_ROWS = 500_000
 
 
 def _check_rule(match: str) -> None:
@@ -133,6 +135,9 @@ def apply_release(
     returns ``history`` unchanged.
     """
     t = typed.filter(F.col("release") == F.lit(release))
+    # One release holds at most one row per code of its schedule; broadcasting it
+    # (after the size check) keeps every join of the step free of shuffles.
+    t = broadcast_if_small(t, STEP_BROADCAST_ROWS)
     summary = (
         new_versions(history, t, match).select(F.lit("inserted").alias("kind"))
         .unionByName(close_versions(history, t).select(F.lit("closed").alias("kind")))

@@ -118,3 +118,9 @@ def publish_history(spark: SparkSession, history: DataFrame, root: str) -> DataF
     number = 1 + max((int(n.split("-", 1)[1]) for n in names), default=0)
     write_history(history, f"{root}/snap-{number:06d}")
     return read_history(spark, newest_complete(spark, root))
+
+
+# Reference SQL (DuckDB dialect): a published snapshot reads back as exactly its input.
+PUBLISHED_HISTORY_SQL = """
+SELECT yr, code, unit_value, start_date, end_date, inserted_at FROM value_history
+"""

@@ -37,3 +37,10 @@ def list_landed_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.col("length").alias("size"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating which landed files count and their releases.
+SCAN_LANDED_SQL = r"""
+SELECT regexp_replace(file_name, '\.zip$', '') AS release, file_name
+FROM landed_files WHERE contains(file_name, '.zip')
+"""
