@@ -34,7 +34,7 @@ def archive_table_stream(spark: SparkSession, data_dir: str, max_files_per_trigg
 def archive_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
                           glob: str | None = None) -> DataFrame:
     """Archive files arriving in a landing folder, in the ``release_archives`` layout."""
-    reader = spark.readStream.format("binaryFile")
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if glob:
@@ -48,6 +48,9 @@ def archive_folder_stream(spark: SparkSession, folder: str, max_files_per_trigge
     )
 
 
+BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
+
 def _batch_marker(folder: str, batch_id: int) -> str:
     return f"{folder}/batches/batch-{batch_id:09d}"
 
