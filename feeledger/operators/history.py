@@ -80,29 +80,43 @@ def merge_release(history: DataFrame, typed: DataFrame, match: str = ANY_VERSION
     return as_history(updated).unionByName(new_versions(history, typed, match))
 
 
-def merge_refusals(history: DataFrame, typed: DataFrame, match: str = ANY_VERSION) -> DataFrame:
+def repeated_key_codes(history: DataFrame) -> DataFrame:
+    """Codes whose history rows already repeat a key (code, start_date, end_date)."""
+    return check_unique_key(history).select("code").distinct()
+
+
+def merge_refusals(
+    history: DataFrame, typed: DataFrame, match: str = ANY_VERSION, blocked_codes: DataFrame | None = None
+) -> DataFrame:
     """Why one release must be refused, one row per (code, reason); empty when it may merge.
 
-    The key is checked before closing (history plus inserted rows) and after the
-    merge. Only rows of the release's codes can collide, so only those are grouped.
+    The history key ``(code, start_date, end_date)`` is checked before closing
+    and after. Before closing, a staged code whose history rows already repeat
+    a key (``blocked_codes``, see :func:`repeated_key_codes`) or a new open row
+    on the start of an open row of its code repeats a key. After closing, only
+    a closed row landing on a key another row has can. With a row closing on
+    its own start date these are all the refusals, and each is a join of the
+    release's few rows against the history, never a regrouping of it.
     """
+    if blocked_codes is None:
+        blocked_codes = repeated_key_codes(history)
+    before = typed.join(blocked_codes, "code", "left_semi").select(
+        "code", F.lit("history key repeats before closing").alias("reason")
+    )
     inserts = new_versions(history, typed, match)
     open_starts = history.filter(F.col("end_date").isNull()).select("code", "start_date")
     collide = inserts.join(open_starts, ["code", "start_date"], "left_semi").select(
         "code", F.lit("new version starts where an open row of the code starts").alias("reason")
     )
-    own_start = close_versions(history, typed).filter(F.col("start_date") == F.col("end_date")).select(
+    closes = close_versions(history, typed)
+    own_start = closes.filter(F.col("start_date") == F.col("end_date")).select(
         "code", F.lit("closes a row on its own start date").alias("reason")
     )
-    codes = typed.select("code").distinct()
-    touched = history.join(codes, "code", "left_semi")
-    before = check_unique_key(as_history(touched).unionByName(inserts)).select(
-        "code", F.lit("history key repeats before closing").alias("reason")
-    )
-    after = check_unique_key(merge_release(touched, typed, match)).select(
+    taken = history.filter(F.col("end_date").isNotNull()).select(*KEY)
+    after = closes.join(taken, KEY, "left_semi").select(
         "code", F.lit("history key repeats after the merge").alias("reason")
     )
-    return collide.unionByName(own_start).unionByName(before).unionByName(after)
+    return before.unionByName(collide).unionByName(own_start).unionByName(after)
 
 
 @dataclass
@@ -126,22 +140,28 @@ def apply_release(
     load_seq: int,
     folder: str,
     match: str = ANY_VERSION,
+    release_rows: int | None = None,
+    blocked_codes: DataFrame | None = None,
 ) -> tuple[DataFrame, StepResult]:
     """Apply one release to ``history``; write the result as a new snapshot folder.
 
     One job counts insertions, closings and refusal reasons together; a second
     writes the snapshot, which is then read back so the next step starts from
     files, not from a growing lineage. A refused release writes nothing and
-    returns ``history`` unchanged.
+    returns ``history`` unchanged. ``release_rows`` (the release's staged row
+    count, when known) decides whether its rows are broadcast to the history.
     """
     t = typed.filter(F.col("release") == F.lit(release))
     # One release holds at most one row per code of its schedule; broadcasting it
     # (after the size check) keeps every join of the step free of shuffles.
-    t = broadcast_if_small(t, STEP_BROADCAST_ROWS)
+    if release_rows is None:
+        t = broadcast_if_small(t, STEP_BROADCAST_ROWS)
+    elif release_rows <= STEP_BROADCAST_ROWS:
+        t = F.broadcast(t)
     summary = (
         new_versions(history, t, match).select(F.lit("inserted").alias("kind"))
         .unionByName(close_versions(history, t).select(F.lit("closed").alias("kind")))
-        .unionByName(merge_refusals(history, t, match).select(F.col("reason").alias("kind")))
+        .unionByName(merge_refusals(history, t, match, blocked_codes).select(F.col("reason").alias("kind")))
         .groupBy("kind")
         .count()
         .collect()
@@ -158,14 +178,9 @@ def apply_release(
     )
 
 
-def release_order(typed: DataFrame) -> list[tuple[int, str]]:
-    """Releases of the typed rows in code-point order of name, numbered from 1.
-
-    One name per release reaches the driver; the list is bounded by the number
-    of archives, not by the data.
-    """
-    names = sorted(r["release"] for r in typed.select("release").distinct().collect())
-    return list(enumerate(names, start=1))
+def release_sizes(typed: DataFrame) -> dict[str, int]:
+    """Staged rows per release, one small row per release on the driver."""
+    return {r["release"]: r["count"] for r in typed.groupBy("release").count().collect()}
 
 
 def fold_releases(
@@ -179,16 +194,26 @@ def fold_releases(
     """Apply releases one at a time, each step seeing the previous step's snapshot.
 
     ``typed`` should be materialized (see :func:`storage.cut_lineage`) so each
-    step reads it instead of re-parsing archives.
+    step reads it instead of re-parsing archives. Codes whose starting rows
+    repeat a key are found once; a merged step never adds a repeated key.
     """
+    blocked = storage.cut_lineage(repeated_key_codes(history))
+    sizes = release_sizes(typed)
     steps = []
     current = history
-    for load_seq, release in order if order is not None else release_order(typed):
-        current, step = apply_release(spark, current, typed, release, load_seq, folder, match)
+    for load_seq, release in order if order is not None else sorted_releases(sizes):
+        current, step = apply_release(
+            spark, current, typed, release, load_seq, folder, match, sizes.get(release, 0), blocked
+        )
         steps.append(step)
     return current, steps
 
 
+def sorted_releases(sizes: dict[str, int]) -> list[tuple[int, str]]:
+    """Release names in code-point order, numbered from 1."""
+    return list(enumerate(sorted(sizes), start=1))
+
+
 def _runs(obs: DataFrame, match: str) -> DataFrame:
     """Run starts of each (yr, code) observation sequence, in release-name order.
 

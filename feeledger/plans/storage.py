@@ -7,6 +7,7 @@ a fresh sub-folder, so nothing it writes ever replaces a folder being read.
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 
@@ -71,6 +72,15 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     out.close()
 
 
+def append_json_row(spark: SparkSession, folder: str, name: str, row: dict) -> None:
+    """Append one row to a small JSON-lines table (one file per row, written whole).
+
+    Used for audit and progress logs, where a row is written after the step it
+    records has committed; readers load the folder with a declared schema.
+    """
+    write_marker(spark, f"{folder}/{name}.json", json.dumps(row, default=str) + "\n")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and drop its lineage.
 

@@ -77,8 +77,12 @@ def _processor(spark: SparkSession, codes: DataFrame, start_history: DataFrame,
         typed = storage.cut_lineage(stg.type_staging(staged.rows))
         attempt = f"{folder}/history/batch-{batch_id:09d}-{uuid.uuid4().hex[:8]}"
         last = snapshot or ""
-        for load_seq, release in hist.release_order(typed):
-            current, step = hist.apply_release(spark, current, typed, release, load_seq, attempt, match)
+        blocked = storage.cut_lineage(hist.repeated_key_codes(current))
+        sizes = hist.release_sizes(typed)
+        for load_seq, release in hist.sorted_releases(sizes):
+            current, step = hist.apply_release(
+                spark, current, typed, release, load_seq, attempt, match, sizes[release], blocked
+            )
             if step.snapshot:
                 last = step.snapshot
         rejects = ingest.release_problems(parsed).select(
