@@ -11,73 +11,85 @@ from pyspark.sql import Window
 from feeledger.functions.text import VALUE_DECIMAL, is_decimal_text, month_start, to_value
 from feeledger.plans.sizing import row_count_at_most
 
-# Histories up to this many rows are broadcast to the billing lines; larger ones
-# are joined by a shuffle whose skewed partitions adaptive execution splits.
+# Pricing segments up to this many rows are broadcast to the billing lines;
+# beyond it both sides are shuffled on (code, yr, salt), the segments copied
+# once per salt bucket so a hot code spreads over that many tasks.
 PRICE_BROADCAST_ROWS = 2_000_000
+PRICE_SALT_BUCKETS = 32
 
 
-def _pricing_versions(history: DataFrame) -> DataFrame:
-    """Versions that can price a line (non-empty intervals), with ``_shared`` set
-    on every version of a (yr, code) whose intervals intersect another's."""
-    spans = history.filter(
-        F.col("code").isNotNull()
-        & F.col("start_date").isNotNull()
-        & (F.col("end_date").isNull() | (F.col("end_date") > F.col("start_date")))
-    ).select("yr", "code", "unit_value", "start_date", "end_date")
-    order = Window.partitionBy("yr", "code").orderBy("start_date", F.col("end_date").asc_nulls_last())
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    marked = spans.withColumn(
-        "_hit",
-        (F.max(F.col("end_date").isNull().cast("int")).over(before) == 1)
-        | (F.max("end_date").over(before) > F.col("start_date")),
+def pricing_segments(history: DataFrame) -> DataFrame:
+    """Disjoint ``[seg_start, seg_end)`` segments per (yr, code) with the value in effect.
+
+    Inside a segment the set of versions in effect does not change; the value is
+    that of the version with the latest start, then the greatest value. A (yr,
+    code) holds one version per release of its year, so the per-group arrays
+    are small; the segments are computed with built-in array functions.
+    Columns: ``yr, code, seg_start, seg_end, unit_value`` (``seg_end`` null: open).
+    """
+    versions = history.filter(F.col("code").isNotNull() & F.col("start_date").isNotNull()).select(
+        "yr", "code", F.struct("start_date", "unit_value", "end_date").alias("v")
+    )
+    groups = versions.groupBy("yr", "code").agg(F.collect_list("v").alias("vs"))
+    bounds = F.array_sort(F.array_distinct(F.concat(
+        F.transform("vs", lambda v: v["start_date"]),
+        F.filter(F.transform("vs", lambda v: v["end_date"]), lambda e: e.isNotNull()),
+    )))
+    with_bounds = groups.select("yr", "code", "vs", bounds.alias("b"))
+
+    def winner(at):
+        active = F.filter(
+            "vs", lambda v: (v["start_date"] <= at) & (v["end_date"].isNull() | (at < v["end_date"]))
+        )
+        return F.array_max(F.transform(active, lambda v: F.struct(v["start_date"], v["unit_value"])))
+
+    segments = F.transform(
+        F.sequence(F.lit(0), F.size("b") - 1),
+        lambda i: F.struct(
+            F.get(F.col("b"), i).alias("seg_start"),
+            F.get(F.col("b"), i + 1).alias("seg_end"),
+            winner(F.get(F.col("b"), i))["unit_value"].alias("unit_value"),
+            F.size(F.filter("vs", lambda v: (v["start_date"] <= F.get(F.col("b"), i))
+                            & (v["end_date"].isNull() | (F.get(F.col("b"), i) < v["end_date"])))).alias("n"),
+        ),
+    )
+    exploded = with_bounds.select("yr", "code", F.explode(segments).alias("s"))
+    return exploded.filter(F.col("s.n") > 0).select(
+        "yr", "code", "s.seg_start", "s.seg_end", "s.unit_value"
     )
-    group = Window.partitionBy("yr", "code")
-    return marked.withColumn(
-        "_shared", F.max(F.coalesce(F.col("_hit"), F.lit(False)).cast("int")).over(group) == 1
-    ).drop("_hit")
 
 
 def priced_charges(charges: DataFrame, history: DataFrame) -> DataFrame:
     """Each billing line with the unit value in effect on its service day.
 
-    ``charges`` carries the row identity ``_rid`` (see
-    :func:`read_charges_with_row_id`). A line takes the version with its code and
-    service year whose ``[start, end)`` holds the service time; when several do
-    (overlapping versions), the latest start wins, then the greatest value.
-    Only lines of (yr, code) groups with overlapping versions are regrouped by
-    line; every other line passes through the join with no further shuffle.
-    Columns: ``charge_id, code, service_at, quantity, unit_value, rvu`` (plus
-    ``_rid`` and ``accounting_unit`` for callers that aggregate further).
+    A line takes the version with its code and service year whose
+    ``[start, end)`` holds the service time; when several do (overlapping
+    versions), the latest start wins, then the greatest value. Versions are
+    first turned into disjoint segments (:func:`pricing_segments`), so each line
+    matches at most one and the billing lines are scanned once and never
+    regrouped. Columns: the charge columns plus ``unit_value, rvu``.
     """
-    versions = _pricing_versions(history)
-    if row_count_at_most(versions, PRICE_BROADCAST_ROWS):
-        versions = F.broadcast(versions)
-    v = versions.alias("v")
-    c = charges.alias("c")
-    cond = (
-        (F.col("c.code") == F.col("v.code"))
-        & (F.year(F.col("c.service_at")) == F.col("v.yr"))
-        & (F.col("v.start_date") <= F.col("c.service_at"))
-        & (F.col("v.end_date").isNull() | (F.col("c.service_at") < F.col("v.end_date")))
-    )
-    joined = c.join(v, cond, "left").select(
-        "c.*", F.col("v.unit_value"), F.col("v.start_date").alias("_start"), F.col("v._shared")
-    )
-    line_cols = [col for col in charges.columns]
-    single = joined.filter(~F.coalesce(F.col("_shared"), F.lit(False))).select(*line_cols, "unit_value")
-    several = (
-        joined.filter(F.col("_shared"))
-        .groupBy("_rid")
-        .agg(
-            *[F.any_value(col).alias(col) for col in line_cols if col != "_rid"],
-            F.max_by(F.col("unit_value"), F.struct("_start", "unit_value")).alias("unit_value"),
+    segments = pricing_segments(history)
+    line_cols = charges.columns
+    if row_count_at_most(segments, PRICE_BROADCAST_ROWS):
+        left, right, salt = charges, F.broadcast(segments), []
+    else:
+        left = charges.withColumn(
+            "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in line_cols]), F.lit(PRICE_SALT_BUCKETS))
         )
-        .select(*line_cols, "unit_value")
-    )
-    priced = single.unionByName(several)
-    return priced.withColumn(
-        "rvu", (F.col("unit_value") * F.col("quantity")).cast(VALUE_DECIMAL)
+        right = segments.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(PRICE_SALT_BUCKETS - 1))))
+        salt = ["_salt"]
+    c, s_ = left.alias("c"), right.alias("s")
+    cond = (
+        (F.col("c.code") == F.col("s.code"))
+        & (F.year(F.col("c.service_at")) == F.col("s.yr"))
+        & (F.col("s.seg_start") <= F.col("c.service_at"))
+        & (F.col("s.seg_end").isNull() | (F.col("c.service_at") < F.col("s.seg_end")))
     )
+    for key in salt:
+        cond = cond & (F.col(f"c.{key}") == F.col(f"s.{key}"))
+    priced = c.join(s_, cond, "left").select(*[F.col(f"c.{col}") for col in line_cols], F.col("s.unit_value"))
+    return priced.withColumn("rvu", (F.col("unit_value") * F.col("quantity")).cast(VALUE_DECIMAL))
 
 
 def priced_output(priced: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from feeledger.plans import storage
 from feeledger.sources import archives as arc
 from feeledger.sources.landed import scan_landed
 from feeledger.sources.pages import extract_links
-from feeledger.sources.tables import read_charges_with_row_id, read_named, table_path
+from feeledger.sources.tables import read_named
 
 DEFAULT_LOADED_AT = "2024-01-01 00:00:00"
 
@@ -42,9 +42,6 @@ class Sources:
     def charges(self) -> DataFrame:
         return self.table("charge_detail")
 
-    def charges_with_row_id(self) -> DataFrame:
-        return read_charges_with_row_id(self.spark, table_path(self.data_dir, "charge_detail"))
-
     @property
     def units(self) -> DataFrame:
         return self.table("accounting_units")

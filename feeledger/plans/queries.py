@@ -391,7 +391,7 @@ def history_as_of(spark: SparkSession, data_dir: str, day: str = AS_OF_DAY) -> D
 # Pricing and release reports ---------------------------------------------------
 
 def _priced(p: Pipeline, units_only: bool) -> DataFrame:
-    charges = p.src.charges_with_row_id()
+    charges = p.src.charges
     if units_only:
         charges = chg.lines_in_chosen_units(charges, p.src.units)
     return ana.priced_charges(charges, p.backfill(hist.ANY_VERSION).history)

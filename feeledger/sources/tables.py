@@ -46,21 +46,3 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def read_named(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the known tables (see :data:`schemas.TABLES`) from ``data_dir``."""
     return read_table(spark, table_path(data_dir, name), schemas.TABLES[name])
-
-
-def read_charges_with_row_id(spark: SparkSession, path: str) -> DataFrame:
-    """Billing lines plus a stable row identity ``_rid`` (file and row position).
-
-    Billing lines repeat, so no column set identifies a line. The file path and
-    the row index inside that file do, and they survive task retries because
-    they come from the storage, not from task scheduling.
-    """
-    df = read_table(spark, path, schemas.CHARGE_DETAIL)
-    meta = spark.read.parquet(path).select(
-        *df.columns,
-        F.struct(
-            F.col("_metadata.file_path").alias("f"),
-            F.col("_metadata.row_index").alias("i"),
-        ).alias("_rid"),
-    )
-    return meta
