@@ -267,19 +267,20 @@ class Backfill:
     refused: list[str]
 
 
-def backfill(typed: DataFrame, match: str = ANY_VERSION) -> Backfill:
+def backfill(typed: DataFrame, match: str = ANY_VERSION, materialized: bool = False) -> Backfill:
     """The history that folding every release, in name order, into an empty history gives.
 
     Versions come from one window pass partitioned by (yr, code). Refusals are
     found exactly: the first release (in name order) whose step breaks a rule
     is dropped and the pass repeats, as the fold would leave history unchanged
     at that step. Typically no release is refused and the pass runs once; the
-    loop is bounded by the number of releases.
+    loop is bounded by the number of releases. ``materialized`` says ``typed``
+    already reads from checkpointed files, so it is not copied again.
     """
     _check_rule(match)
-    obs = storage.cut_lineage(
-        typed.select("release", "yr", "code", "unit_value", "start_date", "inserted_at")
-    )
+    obs = typed.select("release", "yr", "code", "unit_value", "start_date", "inserted_at")
+    if not materialized:
+        obs = storage.cut_lineage(obs)
     refused: list[str] = []
     while True:
         active = obs.filter(~F.col("release").isin(refused)) if refused else obs

@@ -111,6 +111,11 @@ def staging_layout(staging: DataFrame) -> DataFrame:
     return staging.select(*[F.col(f.name).cast(f.dataType) for f in schemas.STAGING.fields])
 
 
+def staging_rejects(staged: Staged) -> DataFrame:
+    """Rejected staging rows and refused releases as one table: ``release, code, reason``."""
+    return staged.rejected_rows.select("release", "code", "reason").unionByName(staged.refused_releases)
+
+
 def write_staging(rows: DataFrame, path: str) -> None:
     """Write staging rows partitioned by release, replacing only the releases present.
 

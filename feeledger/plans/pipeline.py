@@ -144,6 +144,6 @@ class Pipeline:
     def _backfills(self, match: str) -> hist.Backfill:
         cache = self.__dict__.setdefault("_backfill_cache", {})
         if match not in cache:
-            result = hist.backfill(self.typed, match)
+            result = hist.backfill(self.typed, match, materialized=True)
             cache[match] = hist.Backfill(storage.cut_lineage(result.history), result.refused)
         return cache[match]

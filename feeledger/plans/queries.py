@@ -242,7 +242,7 @@ def stage_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _pipeline(spark, data_dir)
     folder = storage.run_folder(spark, "staging")
     stg.write_staging(p.staged.rows, f"{folder}/staging")
-    quality.collect_rejects(p).write.parquet(f"{folder}/rejects")
+    stg.staging_rejects(p.staged).write.parquet(f"{folder}/rejects")
     return stg.read_staging(spark, f"{folder}/staging")
 
 

@@ -37,6 +37,18 @@ def with_release(archives: DataFrame) -> DataFrame:
     return archives.withColumn("release", strip_zip(file_name(F.col("path"))))
 
 
+def spread(archives: DataFrame) -> DataFrame:
+    """Archives spread over tasks, about one archive per task.
+
+    A zip is decompressed by one task, so the archives (few, each large) are
+    hash-distributed by path over as many partitions as there are archives,
+    capped by the cluster's parallelism; the row count comes from file footers.
+    """
+    spark = archives.sparkSession
+    n = max(1, min(archives.count(), spark.sparkContext.defaultParallelism))
+    return archives.repartition(n, "path")
+
+
 def _open(content: bytes | None) -> zipfile.ZipFile | None:
     if content is None:
         return None
@@ -70,7 +82,7 @@ def expand_archives(archives: DataFrame) -> DataFrame:
     row with null member fields and ``readable`` false. Columns:
     ``release, path, member_no, member, size, readable``.
     """
-    return with_release(archives).select("release", "path", "content").mapInPandas(
+    return with_release(spread(archives)).select("release", "path", "content").mapInPandas(
         _list_members, schemas.ARCHIVE_MEMBERS
     )
 
@@ -127,6 +139,6 @@ def read_data_members(
     ``no data member`` or an unreadable member. Columns:
     ``release, path, member_no, member, text, problem``.
     """
-    return with_release(archives).select("release", "path", "content").mapInPandas(
+    return with_release(spread(archives)).select("release", "path", "content").mapInPandas(
         _member_reader(token, extension, encoding), schemas.DATA_MEMBERS
     )
