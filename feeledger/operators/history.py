@@ -21,6 +21,7 @@ folding every release in name order into an empty history gives.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,7 +87,11 @@ def repeated_key_codes(history: DataFrame) -> DataFrame:
 
 
 def merge_refusals(
-    history: DataFrame, typed: DataFrame, match: str = ANY_VERSION, blocked_codes: DataFrame | None = None
+    history: DataFrame,
+    typed: DataFrame,
+    match: str = ANY_VERSION,
+    blocked_codes: DataFrame | None = None,
+    effective: "dt.datetime | None" = None,
 ) -> DataFrame:
     """Why one release must be refused, one row per (code, reason); empty when it may merge.
 
@@ -97,23 +102,32 @@ def merge_refusals(
     a closed row landing on a key another row has can. With a row closing on
     its own start date these are all the refusals, and each is a join of the
     release's few rows against the history, never a regrouping of it.
+
+    With the release's ``effective`` date known, the year's rows are read by
+    partition and the other checks read only rows starting or ending on it.
     """
     if blocked_codes is None:
         blocked_codes = repeated_key_codes(history)
+    year_rows = history if effective is None else history.filter(F.col("yr") == F.lit(effective.year))
     before = typed.join(blocked_codes, "code", "left_semi").select(
         "code", F.lit("history key repeats before closing").alias("reason")
     )
-    inserts = new_versions(history, typed, match)
-    open_starts = history.filter(F.col("end_date").isNull()).select("code", "start_date")
+    inserts = new_versions(year_rows, typed, match)
+    open_rows = history.filter(F.col("end_date").isNull())
+    if effective is not None:
+        open_rows = open_rows.filter(F.col("start_date") == F.lit(effective))
+    open_starts = open_rows.select("code", "start_date")
     collide = inserts.join(open_starts, ["code", "start_date"], "left_semi").select(
         "code", F.lit("new version starts where an open row of the code starts").alias("reason")
     )
-    closes = close_versions(history, typed)
+    closes = close_versions(year_rows, typed)
     own_start = closes.filter(F.col("start_date") == F.col("end_date")).select(
         "code", F.lit("closes a row on its own start date").alias("reason")
     )
-    taken = history.filter(F.col("end_date").isNotNull()).select(*KEY)
-    after = closes.join(taken, KEY, "left_semi").select(
+    taken = history.filter(F.col("end_date").isNotNull())
+    if effective is not None:
+        taken = taken.filter(F.col("end_date") == F.lit(effective))
+    after = closes.join(taken.select(*KEY), KEY, "left_semi").select(
         "code", F.lit("history key repeats after the merge").alias("reason")
     )
     return before.unionByName(collide).unionByName(own_start).unionByName(after)
@@ -142,6 +156,7 @@ def apply_release(
     match: str = ANY_VERSION,
     release_rows: int | None = None,
     blocked_codes: DataFrame | None = None,
+    effective: "dt.datetime | None" = None,
 ) -> tuple[DataFrame, StepResult]:
     """Apply one release to ``history``; write the result as a new snapshot folder.
 
@@ -149,7 +164,9 @@ def apply_release(
     writes the snapshot, which is then read back so the next step starts from
     files, not from a growing lineage. A refused release writes nothing and
     returns ``history`` unchanged. ``release_rows`` (the release's staged row
-    count, when known) decides whether its rows are broadcast to the history.
+    count, when known) decides whether its rows are broadcast to the history;
+    ``effective`` (its effective date, when known) confines the joins to the
+    year it belongs to, the other years passing through untouched.
     """
     t = typed.filter(F.col("release") == F.lit(release))
     # One release holds at most one row per code of its schedule; broadcasting it
@@ -158,10 +175,18 @@ def apply_release(
         t = broadcast_if_small(t, STEP_BROADCAST_ROWS)
     elif release_rows <= STEP_BROADCAST_ROWS:
         t = F.broadcast(t)
+    if effective is None:
+        year_rows, other_years = history, None
+    else:
+        in_year = F.col("yr") == F.lit(effective.year)
+        year_rows = history.filter(in_year)
+        other_years = history.filter(~in_year | F.col("yr").isNull())
     summary = (
-        new_versions(history, t, match).select(F.lit("inserted").alias("kind"))
-        .unionByName(close_versions(history, t).select(F.lit("closed").alias("kind")))
-        .unionByName(merge_refusals(history, t, match, blocked_codes).select(F.col("reason").alias("kind")))
+        new_versions(year_rows, t, match).select(F.lit("inserted").alias("kind"))
+        .unionByName(close_versions(year_rows, t).select(F.lit("closed").alias("kind")))
+        .unionByName(
+            merge_refusals(history, t, match, blocked_codes, effective).select(F.col("reason").alias("kind"))
+        )
         .groupBy("kind")
         .count()
         .collect()
@@ -171,8 +196,11 @@ def apply_release(
     closed = counts.pop("closed", 0)
     if counts:
         return history, StepResult(release, load_seq, True, sorted(counts))
+    merged = merge_release(year_rows, t, match)
+    if other_years is not None:
+        merged = other_years.unionByName(merged)
     path = f"{folder}/step-{load_seq:05d}"
-    storage.write_history(merge_release(history, t, match), path)
+    storage.write_history(merged, path)
     return storage.read_history(spark, path), StepResult(
         release, load_seq, False, [], inserted, closed, path
     )
@@ -180,7 +208,15 @@ def apply_release(
 
 def release_sizes(typed: DataFrame) -> dict[str, int]:
     """Staged rows per release, one small row per release on the driver."""
-    return {r["release"]: r["count"] for r in typed.groupBy("release").count().collect()}
+    return {name: n for name, (n, _) in release_facts(typed).items()}
+
+
+def release_facts(typed: DataFrame) -> dict[str, tuple[int, "dt.datetime | None"]]:
+    """Per release: staged row count and its single effective date (None if it has several)."""
+    rows = typed.groupBy("release").agg(
+        F.count(F.lit(1)).alias("n"), F.min("start_date").alias("lo"), F.max("start_date").alias("hi")
+    ).collect()
+    return {r["release"]: (r["n"], r["lo"] if r["lo"] == r["hi"] else None) for r in rows}
 
 
 def fold_releases(
@@ -198,18 +234,19 @@ def fold_releases(
     repeat a key are found once; a merged step never adds a repeated key.
     """
     blocked = storage.cut_lineage(repeated_key_codes(history))
-    sizes = release_sizes(typed)
+    facts = release_facts(typed)
     steps = []
     current = history
-    for load_seq, release in order if order is not None else sorted_releases(sizes):
+    for load_seq, release in order if order is not None else sorted_releases(facts):
+        n, effective = facts.get(release, (0, None))
         current, step = apply_release(
-            spark, current, typed, release, load_seq, folder, match, sizes.get(release, 0), blocked
+            spark, current, typed, release, load_seq, folder, match, n, blocked, effective
         )
         steps.append(step)
     return current, steps
 
 
-def sorted_releases(sizes: dict[str, int]) -> list[tuple[int, str]]:
+def sorted_releases(sizes: dict) -> list[tuple[int, str]]:
     """Release names in code-point order, numbered from 1."""
     return list(enumerate(sorted(sizes), start=1))
 

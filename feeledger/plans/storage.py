@@ -98,12 +98,14 @@ def read_history(spark: SparkSession, folder: str) -> DataFrame:
 def write_history(history: DataFrame, folder: str) -> None:
     """Write a history snapshot to a new folder, partitioned by ``yr``.
 
-    Rows are sorted by year inside each task, so each task keeps one open file
-    at a time. Spark marks the folder complete (``_SUCCESS``) when the job commits.
+    Rows are rebalanced by year first: adaptive execution packs small years into
+    one task and splits a large one over several, so a snapshot has a few files
+    per year however many steps produced it. Spark marks the folder complete
+    (``_SUCCESS``) when the job commits.
     """
     (
         history.select(*schemas.HISTORY_COLUMNS)
-        .sortWithinPartitions("yr")
+        .hint("rebalance", "yr")
         .write.mode("errorifexists")
         .partitionBy("yr")
         .parquet(folder)

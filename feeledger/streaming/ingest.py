@@ -78,10 +78,11 @@ def _processor(spark: SparkSession, codes: DataFrame, start_history: DataFrame,
         attempt = f"{folder}/history/batch-{batch_id:09d}-{uuid.uuid4().hex[:8]}"
         last = snapshot or ""
         blocked = storage.cut_lineage(hist.repeated_key_codes(current))
-        sizes = hist.release_sizes(typed)
-        for load_seq, release in hist.sorted_releases(sizes):
+        facts = hist.release_facts(typed)
+        for load_seq, release in hist.sorted_releases(facts):
+            n, effective = facts[release]
             current, step = hist.apply_release(
-                spark, current, typed, release, load_seq, attempt, match, sizes[release], blocked
+                spark, current, typed, release, load_seq, attempt, match, n, blocked, effective
             )
             if step.snapshot:
                 last = step.snapshot
