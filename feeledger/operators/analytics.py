@@ -340,7 +340,7 @@ def history_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) stating what the current-value report returns.
+# Expected-result SQL (DuckDB dialect) stating what the current-value report returns.
 HISTORY_CURRENT_SQL = """
 SELECT code, yr, unit_value, start_date
 FROM (SELECT *, max(yr) OVER (PARTITION BY code) AS latest FROM value_history)

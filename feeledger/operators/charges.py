@@ -148,7 +148,7 @@ def frequent_codes(charges: DataFrame, share: float = 0.01) -> DataFrame:
     return per_code.filter(F.col("lines") >= total * F.lit(share))
 
 
-# Reference SQL (DuckDB dialect) stating what the charge queries return; the
+# Expected-result SQL (DuckDB dialect) stating what the charge queries return; the
 # tables are views named after the stored tables.
 READ_CHARGE_SOURCE_SQL = """
 SELECT c.*,

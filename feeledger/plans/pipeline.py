@@ -99,9 +99,6 @@ class Pipeline:
         return cat.discover_pending_releases(self.pending, self.src.pages, self.links, self.host)
 
     # Archives ----------------------------------------------------------------
-    def parsed_of(self, archives: DataFrame) -> DataFrame:
-        return ingest.parse_members(arc.read_data_members(archives))
-
     @cached_property
     def members(self) -> DataFrame:
         return arc.read_data_members(self.src.archives)

@@ -284,22 +284,22 @@ def _merge_one(spark: SparkSession, data_dir: str, release: str, match: str) ->
 
 
 def scd2_merge_release(spark: SparkSession, data_dir: str, release: str = DEFAULT_RELEASE) -> DataFrame:
-    """The stored history after merging one release (reference matching rule)."""
+    """The stored history after merging one release (any-version rule: any held value blocks an insert)."""
     return _merge_one(spark, data_dir, release, hist.ANY_VERSION)
 
 
 def scd2_merge_release_open_version(spark: SparkSession, data_dir: str, release: str = DEFAULT_RELEASE) -> DataFrame:
-    """The stored history after merging one release (open-row matching rule)."""
+    """The stored history after merging one release (open-version rule: only an open row blocks an insert)."""
     return _merge_one(spark, data_dir, release, hist.OPEN_VERSION)
 
 
 def scd2_backfill_any_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History rebuilt in one pass from every archive (reference matching rule)."""
+    """History rebuilt in one pass from every archive (any-version rule: any held value blocks an insert)."""
     return _pipeline(spark, data_dir).backfill(hist.ANY_VERSION).history
 
 
 def scd2_backfill_open_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History rebuilt in one pass from every archive (open-row matching rule)."""
+    """History rebuilt in one pass from every archive (open-version rule: only an open row blocks an insert)."""
     return _pipeline(spark, data_dir).backfill(hist.OPEN_VERSION).history
 
 

@@ -132,7 +132,7 @@ def publish_history(spark: SparkSession, history: DataFrame, root: str) -> DataF
     return read_history(spark, newest_complete(spark, root))
 
 
-# Reference SQL (DuckDB dialect): a published snapshot reads back as exactly its input.
+# Expected-result SQL (DuckDB dialect): a published snapshot reads back as exactly its input.
 PUBLISHED_HISTORY_SQL = """
 SELECT yr, code, unit_value, start_date, end_date, inserted_at FROM value_history
 """

@@ -39,7 +39,7 @@ def list_landed_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) stating which landed files count and their releases.
+# Expected-result SQL (DuckDB dialect) stating which landed files count and their releases.
 SCAN_LANDED_SQL = r"""
 SELECT regexp_replace(file_name, '\.zip$', '') AS release, file_name
 FROM landed_files WHERE contains(file_name, '.zip')

@@ -34,7 +34,7 @@ def typed_rows(releases):
     ]
 
 
-def reference_fold(releases, match, start=()):
+def model_fold(releases, match, start=()):
     """Plain-Python model of applying releases one at a time (see the history module)."""
     rows = [dict(r) for r in start]
     refused = []
@@ -137,11 +137,11 @@ def expected_rows(intervals, year=2019, code="00100"):
 
 
 @pytest.mark.parametrize("case", sorted(GOLDEN))
-def test_reference_model_matches_golden_cases(case):
+def test_model_matches_golden_cases(case):
     spec, any_rows, open_rows = GOLDEN[case]
     releases = releases_of(spec)
     for match, want in ((hist.ANY_VERSION, any_rows), (hist.OPEN_VERSION, open_rows)):
-        rows, _ = reference_fold(releases, match)
+        rows, _ = model_fold(releases, match)
         assert as_tuples(rows) == expected_rows(want), (case, match)
 
 
@@ -172,7 +172,7 @@ def test_fold_equals_model_and_backfill(spark):
     empty = spark.createDataFrame([], schemas.HISTORY)
     for match in hist.MATCH_RULES:
         folded, steps = hist.fold_releases(spark, empty, typed, storage.run_folder(spark, "test-fold"), match)
-        model, refused = reference_fold(releases, match)
+        model, refused = model_fold(releases, match)
         assert spark_rows(folded) == as_tuples(model)
         assert [s.release for s in steps if s.refused] == refused
         assert spark_rows(hist.backfill(typed, match).history) == as_tuples(model)
@@ -191,7 +191,7 @@ def test_merge_into_existing_history_closes_and_refuses(spark):
     for releases, refused in ((ok, []), (bad, ["r01"])):
         typed = spark.createDataFrame(typed_rows(releases), TYPED_SCHEMA)
         merged, step = hist.apply_release(spark, history, typed, "r01", 1, storage.run_folder(spark, "test-merge"))
-        model, model_refused = reference_fold(releases, hist.ANY_VERSION, start)
+        model, model_refused = model_fold(releases, hist.ANY_VERSION, start)
         assert model_refused == refused and step.refused == bool(refused)
         assert spark_rows(merged) == as_tuples(model)
 
@@ -216,7 +216,7 @@ def test_backfill_equals_fold_model(spark, spec, year_split):
         releases.append((f"r{i:02d}", day(year, MONTHS[month]), values))
     typed = spark.createDataFrame(typed_rows(releases), TYPED_SCHEMA)
     for match in hist.MATCH_RULES:
-        model, refused = reference_fold(releases, match)
+        model, refused = model_fold(releases, match)
         result = hist.backfill(typed, match)
         assert spark_rows(result.history) == as_tuples(model)
         assert sorted(result.refused) == sorted(refused)
