@@ -220,3 +220,30 @@ def test_backfill_equals_fold_model(spark, spec, year_split):
         result = hist.backfill(typed, match)
         assert spark_rows(result.history) == as_tuples(model)
         assert sorted(result.refused) == sorted(refused)
+
+
+def test_backfill_does_not_depend_on_partitioning(spark):
+    spec = [("Jan", "A"), ("Apr", "B"), ("Jul", "A"), ("Oct", "C"), ("Apr", "A")]
+    releases = [r for code in ("00100", "A0001", "99999") for r in releases_of(spec, code=code)]
+    rows = typed_rows(releases)
+    one = spark.createDataFrame(rows, TYPED_SCHEMA).coalesce(1)
+    many = spark.createDataFrame(rows, TYPED_SCHEMA).repartition(7)
+    for match in hist.MATCH_RULES:
+        assert spark_rows(hist.backfill(one, match).history) == spark_rows(hist.backfill(many, match).history)
+
+
+def test_replaying_the_latest_release_changes_nothing(spark):
+    releases = releases_of([("Jan", "A"), ("Apr", "B"), ("Jul", "C")])
+    typed = storage.cut_lineage(spark.createDataFrame(typed_rows(releases), TYPED_SCHEMA))
+    empty = spark.createDataFrame([], schemas.HISTORY)
+    folded, _ = hist.fold_releases(spark, empty, typed, storage.run_folder(spark, "test-replay"))
+    again, step = hist.apply_release(spark, folded, typed, "r02", 99, storage.run_folder(spark, "test-replay"))
+    assert not step.refused and step.inserted == 0 and step.closed == 0
+    assert spark_rows(again) == spark_rows(folded)
+
+
+def test_open_rule_keeps_at_most_one_open_row(spark):
+    spec = [("Jan", "A"), ("Apr", "B"), ("Jul", "A"), ("Oct", "B"), ("Oct", "B")]
+    typed = spark.createDataFrame(typed_rows(releases_of(spec)), TYPED_SCHEMA)
+    rows = spark_rows(hist.backfill(typed, hist.OPEN_VERSION).history)
+    assert sum(1 for r in rows if r[4] is None) == 1
