@@ -346,3 +346,26 @@ SELECT code, yr, unit_value, start_date
 FROM (SELECT *, max(yr) OVER (PARTITION BY code) AS latest FROM value_history)
 WHERE yr = latest AND end_date IS NULL
 """
+
+
+def release_value_drift(release_rows: DataFrame) -> DataFrame:
+    """How much each code's value moves between the releases of one year.
+
+    From the comparable rows (see :func:`comparable_rows`), per (yr, code):
+    releases listing it, distinct values, lowest and highest value, their
+    spread, and the first and last value by effective date, then name. A code
+    whose first and last values are equal but whose spread is not zero changed
+    and came back within the year. Columns: ``yr, code, releases,
+    distinct_values, min_value, max_value, spread, first_value, last_value``.
+    """
+    rows = comparable_rows(release_rows).withColumn("yr", F.year("effective_date").cast("int"))
+    order = F.struct("effective_date", "release")
+    return rows.groupBy("yr", "code").agg(
+        F.count(F.lit(1)).alias("releases"),
+        F.count_distinct("unit_value").alias("distinct_values"),
+        F.min("unit_value").alias("min_value"),
+        F.max("unit_value").alias("max_value"),
+        (F.max("unit_value") - F.min("unit_value")).cast(VALUE_DECIMAL).alias("spread"),
+        F.min_by("unit_value", order).alias("first_value"),
+        F.max_by("unit_value", order).alias("last_value"),
+    )

@@ -456,6 +456,11 @@ def unpriced_billed_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ana.unpriced_billed_codes(p.billed_codes, p.release_rows, in_units)
 
 
+def release_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of each code's values across the releases of one year."""
+    return ana.release_value_drift(_pipeline(spark, data_dir).release_rows)
+
+
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate value quantiles per release."""
     return ana.approx_value_quantiles(_pipeline(spark, data_dir).release_rows)

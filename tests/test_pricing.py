@@ -79,3 +79,23 @@ def test_priced_charges_matches_brute_force_sql(spark, sf001, scratch_dir):
 
     want = sorted((tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall()), key=repr)
     assert rows_of_spark(q.priced_charges(spark, sf001)) == want
+
+
+def test_release_value_drift_by_brute_force(spark):
+    d = dt.datetime
+    rows = [
+        ("r1", 10, "00100", None, "1.50", d(2020, 1, 1)),
+        ("r2", 10, "00100", None, "2.00", d(2020, 4, 1)),
+        ("r3", 10, "00100", None, "1.5", d(2020, 7, 1)),
+        ("r3", 11, "A0001", None, "0.00", d(2020, 7, 1)),
+        ("r3", 12, None, None, "9.00", d(2020, 7, 1)),
+        ("r4", 10, "00100", None, "x", d(2021, 1, 1)),
+    ]
+    df = spark.createDataFrame(rows, "release string, row_no bigint, code string, modifier string, "
+                                     "raw_value string, effective_date timestamp_ntz").drop("modifier")
+    got = {(r.yr, r.code): r for r in ana.release_value_drift(df).collect()}
+    assert set(got) == {(2020, "00100"), (2020, "A0001")}
+    r = got[(2020, "00100")]
+    assert (r.releases, r.distinct_values) == (3, 2)
+    assert (r.min_value, r.max_value, r.spread) == (Decimal("1.5"), Decimal("2"), Decimal("0.5"))
+    assert (r.first_value, r.last_value) == (Decimal("1.5"), Decimal("1.5"))
