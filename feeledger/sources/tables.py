@@ -43,6 +43,21 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name) for f in schema.fields])
 
 
+def read_source(spark: SparkSession, source: str, schema: StructType, kind: str = "parquet") -> DataFrame:
+    """Read a source table as Parquet files (``kind="parquet"``) or a catalog table
+    (``kind="table"``), checked against ``schema`` the same way."""
+    if kind == "parquet":
+        return read_table(spark, source, schema)
+    if kind != "table":
+        raise ValueError(f"kind must be 'parquet' or 'table', got {kind!r}")
+    df = spark.read.table(source)
+    stored = {f.name: f.dataType for f in df.schema.fields}
+    wrong = [f.name for f in schema.fields if stored.get(f.name) != f.dataType]
+    if wrong:
+        raise SchemaMismatch(f"{source}: columns missing or of another type: {', '.join(wrong)}")
+    return df.select(*[F.col(f.name) for f in schema.fields])
+
+
 def read_named(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the known tables (see :data:`schemas.TABLES`) from ``data_dir``."""
     return read_table(spark, table_path(data_dir, name), schemas.TABLES[name])

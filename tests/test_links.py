@@ -95,3 +95,28 @@ def test_archive_url_is_last_zip_link(spark):
     assert resolved["rvu19a"] == ("/b.zip", "https://fees.example.org/b.zip")
     assert resolved["rvu19c"] == (None, None)
     assert resolved["rvu19d"] == (None, None)
+
+
+def test_landed_folder_listing(spark, scratch_dir):
+    import os
+
+    from feeledger.sources.landed import list_landed_folder
+
+    folder = os.path.join(scratch_dir, "landed")
+    os.makedirs(folder)
+    for name in ("rvu19a.zip", "RVU16B.zip", "notes.txt"):
+        with open(os.path.join(folder, name), "wb") as out:
+            out.write(b"x")
+    listing = list_landed_folder(spark, folder)
+    assert sorted(r.release for r in scan_landed(listing).collect()) == ["RVU16B", "rvu19a"]
+
+
+def test_schema_mismatch_is_refused(spark, scratch_dir):
+    import pytest
+
+    from feeledger.sources.tables import SchemaMismatch, read_source
+
+    path = f"{scratch_dir}/units"
+    spark.createDataFrame([(1, "x")], "au int, au_name string").write.parquet(path)
+    with pytest.raises(SchemaMismatch):
+        read_source(spark, path, schemas.ACCOUNTING_UNITS)
