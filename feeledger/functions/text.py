@@ -78,6 +78,15 @@ def day_one(year: Column, month: Column) -> Column:
     return F.make_timestamp_ntz(year, month, F.lit(1), F.lit(0), F.lit(0), F.lit(0))
 
 
+def effective_date(title: Column, member: Column) -> Column:
+    """Midnight on day 1 of the release's month: the year from the title (a
+    four-digit first number, no fallback), the month from the title, else from
+    the member name; null when either is missing."""
+    year = release_year(title)
+    month = F.coalesce(month_from_title(title), month_from_member(member))
+    return F.when(year.isNotNull() & month.isNotNull(), day_one(year, month))
+
+
 def month_start(ts: Column) -> Column:
     """Midnight of the first day of the month of a zoneless timestamp."""
     return day_one(F.year(ts), F.month(ts))

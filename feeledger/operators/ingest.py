@@ -15,7 +15,7 @@ from feeledger.functions.text import (
     NULL_TOKENS,
     csv_cells,
     csv_records,
-    day_one,
+    effective_date,
     is_decimal_text,
     month_from_member,
     month_from_title,
@@ -80,10 +80,8 @@ def parse_members(members: DataFrame) -> DataFrame:
         .withColumn("month_title", month_from_title(F.col("title")))
         .withColumn("month_member", month_from_member(F.col("member")))
     )
-    month = F.coalesce("month_title", "month_member")
     return parsed.withColumn(
-        "effective_date",
-        F.when(F.col("yr").isNotNull() & month.isNotNull(), day_one(F.col("yr"), month)),
+        "effective_date", effective_date(F.col("title"), F.col("member"))
     ).withColumn(
         "month_source",
         F.when(F.col("month_title").isNotNull(), F.lit("title"))

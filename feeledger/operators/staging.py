@@ -116,6 +116,15 @@ def staging_rejects(staged: Staged) -> DataFrame:
     return staged.rejected_rows.select("release", "code", "reason").unionByName(staged.refused_releases)
 
 
+def replace_staging(rows: DataFrame, path: str) -> None:
+    """Replace the staging table at ``path`` with one release's staging rows.
+
+    The table holds one release at a time, as the merge consumes it; ``path``
+    must be a folder this job owns and no running plan reads.
+    """
+    staging_layout(rows).write.mode("overwrite").parquet(path)
+
+
 def write_staging(rows: DataFrame, path: str) -> None:
     """Write staging rows partitioned by release, replacing only the releases present.
 
