@@ -22,12 +22,30 @@ def pricing_segments(history: DataFrame) -> DataFrame:
     """Disjoint ``[seg_start, seg_end)`` segments per (yr, code) with the value in effect.
 
     Inside a segment the set of versions in effect does not change; the value is
-    that of the version with the latest start, then the greatest value. A (yr,
-    code) holds one version per release of its year, so the per-group arrays
-    are small; the segments are computed with built-in array functions.
+    that of the version with the latest start, then the greatest value. Versions
+    with empty or inverted intervals are never in effect. In a (yr, code) whose
+    versions do not overlap (found with a running maximum of ends, ordered by
+    start) every version is its own segment. Only groups with overlapping
+    versions are gathered into an array, one version per release of the year,
+    and cut at every start and end with built-in array functions.
     Columns: ``yr, code, seg_start, seg_end, unit_value`` (``seg_end`` null: open).
     """
-    versions = history.filter(F.col("code").isNotNull() & F.col("start_date").isNotNull()).select(
+    spans = history.filter(
+        F.col("code").isNotNull()
+        & F.col("start_date").isNotNull()
+        & (F.col("end_date").isNull() | (F.col("end_date") > F.col("start_date")))
+    ).select("yr", "code", "unit_value", "start_date", "end_date")
+    order = Window.partitionBy("yr", "code").orderBy("start_date", F.col("end_date").asc_nulls_last())
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    hit = (F.max(F.col("end_date").isNull().cast("int")).over(before) == 1) | (
+        F.max("end_date").over(before) > F.col("start_date")
+    )
+    marked = spans.withColumn("_hit", F.coalesce(hit, F.lit(False)).cast("int"))
+    marked = marked.withColumn("_shared", F.max("_hit").over(Window.partitionBy("yr", "code")) == 1)
+    clean = marked.filter(~F.col("_shared")).select(
+        "yr", "code", F.col("start_date").alias("seg_start"), F.col("end_date").alias("seg_end"), "unit_value"
+    )
+    versions = marked.filter("_shared").select(
         "yr", "code", F.struct("start_date", "unit_value", "end_date").alias("v")
     )
     groups = versions.groupBy("yr", "code").agg(F.collect_list("v").alias("vs"))
@@ -37,26 +55,23 @@ def pricing_segments(history: DataFrame) -> DataFrame:
     )))
     with_bounds = groups.select("yr", "code", "vs", bounds.alias("b"))
 
-    def winner(at):
-        active = F.filter(
-            "vs", lambda v: (v["start_date"] <= at) & (v["end_date"].isNull() | (at < v["end_date"]))
-        )
-        return F.array_max(F.transform(active, lambda v: F.struct(v["start_date"], v["unit_value"])))
+    def active(at):
+        return F.filter("vs", lambda v: (v["start_date"] <= at) & (v["end_date"].isNull() | (at < v["end_date"])))
 
     segments = F.transform(
         F.sequence(F.lit(0), F.size("b") - 1),
         lambda i: F.struct(
             F.get(F.col("b"), i).alias("seg_start"),
             F.get(F.col("b"), i + 1).alias("seg_end"),
-            winner(F.get(F.col("b"), i))["unit_value"].alias("unit_value"),
-            F.size(F.filter("vs", lambda v: (v["start_date"] <= F.get(F.col("b"), i))
-                            & (v["end_date"].isNull() | (F.get(F.col("b"), i) < v["end_date"])))).alias("n"),
+            F.array_max(F.transform(active(F.get(F.col("b"), i)),
+                                    lambda v: F.struct(v["start_date"], v["unit_value"])))["unit_value"].alias("unit_value"),
+            F.size(active(F.get(F.col("b"), i))).alias("n"),
         ),
     )
-    exploded = with_bounds.select("yr", "code", F.explode(segments).alias("s"))
-    return exploded.filter(F.col("s.n") > 0).select(
+    cut = with_bounds.select("yr", "code", F.explode(segments).alias("s")).filter(F.col("s.n") > 0).select(
         "yr", "code", "s.seg_start", "s.seg_end", "s.unit_value"
     )
+    return clean.unionByName(cut)
 
 
 def priced_charges(charges: DataFrame, history: DataFrame) -> DataFrame:
