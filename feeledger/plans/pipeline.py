@@ -71,6 +71,7 @@ class Pipeline:
         self.spark = sources.spark
         self.loaded_at = loaded_at
         self.host = host
+        self._backfills: dict[str, hist.Backfill] = {}
 
     # Discovery -------------------------------------------------------------
     @cached_property
@@ -136,11 +137,8 @@ class Pipeline:
 
     # Histories ---------------------------------------------------------------
     def backfill(self, match: str = hist.ANY_VERSION) -> hist.Backfill:
-        return self._backfills(match)
-
-    def _backfills(self, match: str) -> hist.Backfill:
-        cache = self.__dict__.setdefault("_backfill_cache", {})
-        if match not in cache:
+        """The rebuilt history under ``match``, computed once per pipeline and materialized."""
+        if match not in self._backfills:
             result = hist.backfill(self.typed, match, materialized=True)
-            cache[match] = hist.Backfill(storage.cut_lineage(result.history), result.refused)
-        return cache[match]
+            self._backfills[match] = hist.Backfill(storage.cut_lineage(result.history), result.refused)
+        return self._backfills[match]
