@@ -79,9 +79,9 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFr
     columns = [c for c in docs.columns if c != "removed"]
     same = F.col("doc_id").eqNullSafe(F.col("doc")) & (F.xxhash64("text") == F.col("of"))
     # What stays are the lines between one deleted run and the next.
-    kept = """array_join(flatten(transform(
-        arrays_zip(concat(array(0), removed.after) as start, concat(removed.line, array(size(split(text, '\n')))) as end),
-        gap -> slice(split(text, '\n'), gap.start + 1, gap.end - gap.start))), '\n')"""
+    kept = """array_join(flatten(zip_with(
+        concat(array(0), removed.after), concat(removed.line, array(size(lines))),
+        (start, end) -> slice(lines, start + 1, end - start))), '\\n')"""
+    joined = docs.select(*columns).join(runs, same, "left").withColumn("lines", F.split("text", "\n"))
     text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.expr(kept)).alias("text")
-    joined = docs.select(*columns).join(runs, same, "left")
     return joined.select(*[text if c == "text" else F.col(c) for c in columns], "removed")

@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feeledger.llm import bpe, quality, simhash, token_files
+from feeledger.llm import (
+    bpe,
+    embeddings,
+    licenses,
+    line_runs,
+    mixing,
+    passages,
+    quality,
+    simhash,
+    token_files,
+    url_templates,
+)
 from feeledger.plans.storage import run_folder
 
 #: The id appended to each stored document.
@@ -71,3 +82,33 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and near-duplicate group."""
     return simhash.near_duplicate_groups(read(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that repeat passages of earlier ones, without those passages."""
+    return passages.cut_repeated_passages(read(spark, data_dir, "documents"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licence phrases and notices."""
+    return licenses.scan_licenses(read(spark, data_dir, "documents"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents repeated or dropped so that sources reach their target weights, in random order."""
+    return mixing.mix_sources(read(spark, data_dir, "documents"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's near-duplicate links and group."""
+    return embeddings.near_duplicate_vectors(read(spark, data_dir, "embeddings"))
+
+
+def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of lines that occur earlier in the corpus."""
+    return line_runs.remove_repeated_lines(read(spark, data_dir, "documents")).select("doc_id", "removed", "text")
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's host, path and verdict."""
+    return url_templates.filter_urls(read(spark, data_dir, "pages"))
