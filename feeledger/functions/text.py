@@ -26,11 +26,15 @@ NULL_TOKENS = ["NA", "N/A", "NULL", "null", "NaN", "nan"]
 FIRST_NUMBER = r"\d+(?:\.\d+)?"
 # A decimal number as written in a release file: optional sign, digits, optional fraction.
 DECIMAL_TEXT = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)$"
-# One CSV record: quoted fields (which may hold line breaks) and unquoted text up
-# to the end of the line. Empty lines produce no match, so they are dropped.
-CSV_RECORD = r'(?:"(?:[^"]|"")*+"|[^"\r\n]++|")++'
+# One CSV record: fields up to the end of the line. A quote opens a quoted field, which may
+# hold line breaks, only where a field starts; elsewhere it is text. Empty lines produce no
+# match, so they are dropped.
+CSV_RECORD = (
+    r'(?=[^\r\n])(?:"[^"]*+(?:""[^"]*+)*+"(?=[,\r\n]|\z)|[^,\r\n]*+)'
+    r'(?:,(?:"[^"]*+(?:""[^"]*+)*+"(?=[,\r\n]|\z)|[^,\r\n]*+))*+'
+)
 # One CSV field of a record, quoted or not; empty fields match as empty text.
-CSV_FIELD = r'(?<=^|,)("(?:[^"]|"")*+"(?=,|$)|[^,]*+)'
+CSV_FIELD = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 
 DATE_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 VALUE_DECIMAL = "decimal(38,6)"

@@ -11,6 +11,7 @@ from __future__ import annotations
 import io
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -28,6 +29,8 @@ ENCODING = "cp1252"
 # The task functions below are shipped by value, so executors need not have
 # this package installed; they only use the standard library and pandas.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# What reading a damaged, encrypted or unusually compressed member raises.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, OSError, EOFError, ValueError, RuntimeError, NotImplementedError)
 _MEMBER_COLUMNS = schemas.ARCHIVE_MEMBERS.fieldNames()
 _TEXT_COLUMNS = schemas.DATA_MEMBERS.fieldNames()
 
@@ -116,7 +119,7 @@ def _member_reader(token: str, extension: str, encoding: str):
                 try:
                     text = archive.read(info).decode(encoding)
                     problem = None
-                except (zipfile.BadZipFile, OSError, EOFError, ValueError) as err:
+                except UNREADABLE as err:
                     text, problem = None, f"unreadable member: {type(err).__name__}"
                 rows.append((release, path, no, info.filename, text, problem))
             yield pd.DataFrame(rows, columns=_TEXT_COLUMNS).astype(

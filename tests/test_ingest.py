@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feeledger import schemas
+from feeledger.functions.text import csv_cells, csv_records
 from feeledger.operators import ingest
 from feeledger.operators import staging as stg
 from feeledger.sources import archives as arc
@@ -168,3 +169,29 @@ def test_one_value_column_and_reordered_columns(spark):
     assert (layout.code_pos, layout.mod_pos, layout.value_pos, layout.value_columns) == (3, 2, 4, 1)
     rows = {r.code: r.raw_value for r in ingest.release_rows(ingest.select_by_header(parsed)).collect()}
     assert rows == {"00100": "1.50", "A0001": "0.00"}
+
+
+def test_a_quote_inside_an_unquoted_field_is_text(spark):
+    # A made-up file with inch marks, a quoted line break and a blank line.
+    text = '1,5" tube,a\r\n2,6" tube,b\r\n\r\n3,"x, ""y""\r\nz",c\r\n,,\r\n'
+    rows = spark.createDataFrame([(text,)], "text string").select(F.explode(csv_records(F.col("text"))).alias("record"))
+    cells = [row[0] for row in rows.select(csv_cells(F.col("record"))).collect()]
+    assert cells == [["1", '5" tube', "a"], ["2", '6" tube', "b"], ["3", 'x, "y"\r\nz', "c"], ["", "", ""]]
+
+
+def test_unreadable_members_are_reported(spark):
+    whole = make_zip([("SCHEDRVU19_JAN.csv", RELEASE_CSV.encode("cp1252") * 20)])
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("SCHEDRVU19_JAN.csv", RELEASE_CSV.encode("cp1252") * 20)
+    # Made-up damage: bytes overwritten inside the compressed member, and the encryption flag set.
+    damaged = bytearray(buf.getvalue())
+    damaged[60:90] = b"\xff" * 30
+    encrypted = bytearray(whole)
+    encrypted[6] |= 1
+    encrypted[whole.rindex(b"PK\x01\x02") + 8] |= 1
+    rows = [(f"/l/{name}.zip", dt.datetime(2020, 1, 1), len(data), bytes(data))
+            for name, data in [("a", whole), ("b", damaged), ("c", encrypted)]]
+    found = arc.read_data_members(spark.createDataFrame(rows, schemas.RELEASE_ARCHIVES)).orderBy("release").collect()
+    assert [row.problem is None for row in found] == [True, False, False]
+    assert all(row.problem.startswith("unreadable member") for row in found[1:])

@@ -120,3 +120,11 @@ def test_schema_mismatch_is_refused(spark, scratch_dir):
     spark.createDataFrame([(1, "x")], "au int, au_name string").write.parquet(path)
     with pytest.raises(SchemaMismatch):
         read_source(spark, path, schemas.ACCOUNTING_UNITS)
+
+
+def test_hrefs_of_awkward_tags(spark):
+    long = "/x" * 50_000
+    html = f"""<a href={long}>long</a><a title="x href='q'" href="/z">title</a>
+    <a data-href="/no" href='/a&#47;b&#x2F;c&eacute;&amp;lt;&unknown;'>references</a>"""
+    links = extract_links(pages_df(spark, [(LISTING, html)])).orderBy("pos").collect()
+    assert [row.href for row in links] == [long, "/z", "/a/b/cé&lt;&unknown;"]
