@@ -51,6 +51,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder, on whatever file system it lies; a missing path raises."""
+    fs, hpath = _fs(spark, path)
+    return fs.getFileStatus(hpath).isDirectory()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """True when ``folder`` holds a committed Spark write (its ``_SUCCESS`` marker)."""
     return path_exists(spark, f"{folder}/_SUCCESS")
@@ -61,15 +67,22 @@ def list_children(spark: SparkSession, folder: str) -> list[str]:
     fs, hpath = _fs(spark, folder)
     if not fs.exists(hpath):
         return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return sorted(name for name in names if not name.startswith("."))
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small marker file (e.g. a commit note) on the shared storage."""
+    """Create a small marker file (e.g. a commit note) on the shared storage.
+
+    The text is written under another name first, so the marker appears whole or not at all.
+    """
     fs, hpath = _fs(spark, path)
-    out = fs.create(hpath, True)
+    unfinished = spark._jvm.org.apache.hadoop.fs.Path(hpath.getParent(), f".{hpath.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(unfinished, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    if not fs.rename(unfinished, hpath):
+        raise OSError(f"cannot create {path}")
 
 
 def append_json_row(spark: SparkSession, folder: str, name: str, row: dict) -> None:

@@ -75,6 +75,15 @@ def _processor(spark: SparkSession, codes: DataFrame, start_history: DataFrame,
         parsed = storage.cut_lineage(ingest.parse_members(arc.read_data_members(batch)))
         staged = stg.stage_releases(ingest.release_rows(ingest.select_by_header(parsed)), codes, loaded_at)
         typed = storage.cut_lineage(stg.type_staging(staged.rows))
+        earlier = [f"{folder}/staged/{name}" for name in storage.list_children(spark, f"{folder}/batches")]
+        staged_rows = f"{folder}/staged/{marker.rsplit('/', 1)[1]}"
+        typed.write.mode("overwrite").parquet(staged_rows)
+        if earlier:
+            merged = spark.read.schema(typed.schema).parquet(*earlier)
+            newest, oldest = merged.agg(F.max("release")).first()[0], typed.agg(F.min("release")).first()[0]
+            if newest is not None and oldest is not None and oldest < newest:
+                # A late release belongs before merged ones: merge them all again, in order.
+                typed, current, snapshot = typed.unionByName(merged), start_history, None
         attempt = f"{folder}/history/batch-{batch_id:09d}-{uuid.uuid4().hex[:8]}"
         last = snapshot or ""
         blocked = storage.cut_lineage(hist.repeated_key_codes(current))

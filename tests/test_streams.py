@@ -6,6 +6,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from feeledger import schemas
@@ -73,7 +74,8 @@ def _archive(title: str, member: str, value: str) -> bytes:
     return make_zip([(member, csv.encode("cp1252"))])
 
 
-def test_incremental_ingest_restart_equals_batch_fold(spark, scratch_dir):
+@pytest.mark.parametrize("late_first", [False, True])
+def test_incremental_ingest_restart_equals_batch_fold(spark, scratch_dir, late_first):
     codes = spark.createDataFrame([("00100",), ("A0001",)], "code string")
     landing = f"{scratch_dir}/landing"
     os.makedirs(landing)
@@ -82,7 +84,7 @@ def test_incremental_ingest_restart_equals_batch_fold(spark, scratch_dir):
         ("rvu19b.zip", _archive("2019 Schedule April", "SCHEDRVU19_APR.csv", "2.00")),
         ("rvu19c.zip", _archive("2019 Schedule July", "SCHEDRVU19_JUL.csv", "1.5")),
     ]
-    for i, (name, data) in enumerate(files):
+    for i, (name, data) in enumerate(reversed(files) if late_first else files):
         path = f"{landing}/{name}"
         with open(path, "wb") as out:
             out.write(data)
@@ -120,3 +122,18 @@ def test_retried_batch_applies_nothing_twice(spark, scratch_dir):
     twice = storage.read_history(spark, stream_ingest._last_snapshot(spark, job)).collect()
     assert sorted(once) == sorted(twice)
     assert len(once) == 2
+
+
+def test_a_missing_stream_source_is_an_error(spark, scratch_dir):
+    with pytest.raises(Exception, match="FileNotFound|does not exist"):
+        stream_charges.file_stream(spark, f"{scratch_dir}/none.parquet", schemas.CHARGE_DETAIL)
+
+
+def test_a_table_folder_is_streamed_whole(spark, scratch_dir):
+    table = f"{scratch_dir}/charge_detail.parquet"
+    spark.createDataFrame(charge_rows(0, 30), schemas.CHARGE_DETAIL).repartition(3).write.parquet(table)
+    units = spark.createDataFrame([("111111", "Unit", "Dept", dt.datetime(2020, 1, 1))], schemas.ACCOUNTING_UNITS)
+    counts = stream_charges.daily_unit_lines_stream(
+        spark, stream_charges.charge_stream(spark, scratch_dir), units, f"{scratch_dir}/job"
+    )
+    assert [row.lines for row in counts.collect()] == [20]
