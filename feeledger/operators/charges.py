@@ -66,10 +66,13 @@ def billed_codes(charges: DataFrame, units: DataFrame) -> DataFrame:
 def duplicate_charges(charges: DataFrame) -> DataFrame:
     """Billing lines sent more than once: groups of identical rows (nulls equal).
 
-    Columns: ``charge_id, code, copies``.
+    Copies share their ``charge_id``, which is never null, so only lines whose id repeats
+    are compared as whole rows. Columns: ``charge_id, code, copies``.
     """
+    repeated = charges.groupBy("charge_id").count().filter(F.col("count") > 1).select("charge_id")
     return (
-        charges.groupBy(*charges.columns)
+        charges.join(broadcast_if_small(repeated), "charge_id", "left_semi")
+        .groupBy(*charges.columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
         .select("charge_id", "code", "copies")

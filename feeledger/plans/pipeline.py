@@ -66,11 +66,14 @@ class Sources:
 class Pipeline:
     """Shared intermediate results of the load, built on one :class:`Sources`."""
 
-    def __init__(self, sources: Sources, loaded_at: str = DEFAULT_LOADED_AT, host: str = cat.DEFAULT_HOST):
+    def __init__(self, sources: Sources, loaded_at: str = DEFAULT_LOADED_AT, host: str = cat.DEFAULT_HOST,
+                 release: str | None = None):
+        """``release`` confines the archives that are opened to that release's."""
         self.src = sources
         self.spark = sources.spark
         self.loaded_at = loaded_at
         self.host = host
+        self.release = release
         self._backfills: dict[str, hist.Backfill] = {}
 
     # Discovery -------------------------------------------------------------
@@ -102,7 +105,10 @@ class Pipeline:
     # Archives ----------------------------------------------------------------
     @cached_property
     def members(self) -> DataFrame:
-        return arc.read_data_members(self.src.archives)
+        archives = self.src.archives
+        if self.release is not None:
+            archives = arc.with_release(archives).filter(F.col("release") == self.release).drop("release")
+        return arc.read_data_members(archives)
 
     @cached_property
     def parsed(self) -> DataFrame:

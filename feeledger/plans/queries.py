@@ -28,8 +28,8 @@ DEFAULT_RELEASE = "rvu16d"
 AS_OF_DAY = "2020-08-15 00:00:00"
 
 
-def _pipeline(spark: SparkSession, data_dir: str) -> Pipeline:
-    return Pipeline(Sources(spark, data_dir))
+def _pipeline(spark: SparkSession, data_dir: str, release: str | None = None) -> Pipeline:
+    return Pipeline(Sources(spark, data_dir), release=release)
 
 
 # Discovery ---------------------------------------------------------------------
@@ -265,18 +265,18 @@ def _release_typed(p: Pipeline, release: str) -> DataFrame:
 
 def scd2_new_versions(spark: SparkSession, data_dir: str, release: str = DEFAULT_RELEASE) -> DataFrame:
     """Rows one release would insert into the stored history."""
-    p = _pipeline(spark, data_dir)
+    p = _pipeline(spark, data_dir, release)
     return hist.new_versions(p.src.value_history, _release_typed(p, release))
 
 
 def scd2_close_versions(spark: SparkSession, data_dir: str, release: str = DEFAULT_RELEASE) -> DataFrame:
     """Stored history rows one release would close, with their new end."""
-    p = _pipeline(spark, data_dir)
+    p = _pipeline(spark, data_dir, release)
     return hist.close_versions(p.src.value_history, _release_typed(p, release))
 
 
 def _merge_one(spark: SparkSession, data_dir: str, release: str, match: str) -> DataFrame:
-    p = _pipeline(spark, data_dir)
+    p = _pipeline(spark, data_dir, release)
     folder = storage.run_folder(spark, "merge")
     start = p.src.value_history
     result, _ = hist.apply_release(spark, start, p.typed, release, 1, folder, match)
@@ -385,7 +385,9 @@ def history_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_as_of(spark: SparkSession, data_dir: str, day: str = AS_OF_DAY) -> DataFrame:
     """Rebuilt history rows in effect on a day."""
-    return ana.history_as_of(_pipeline(spark, data_dir).backfill(hist.ANY_VERSION).history, day)
+    # Years are independent, so only the day's year is rebuilt.
+    of_year = _pipeline(spark, data_dir).typed.filter(F.col("yr") == F.year(F.lit(day).cast("timestamp_ntz")))
+    return ana.history_as_of(hist.backfill(of_year, hist.ANY_VERSION, materialized=True).history, day)
 
 
 # Pricing and release reports ---------------------------------------------------
