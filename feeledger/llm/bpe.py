@@ -27,7 +27,9 @@ from feeledger.llm import text_arrays as ta
 from feeledger.llm.chunks import chunk_cuts
 
 #: Distinct short pieces whose ids a Python worker remembers; when full, it starts afresh.
-REMEMBERED_PIECES = 1_500_000
+REMEMBERED_PIECES = 400_000
+#: Pieces encoded in one call; the tokenizer returns about a kilobyte for each.
+LEARNED_AT_ONCE = 4096
 #: Average distance of chunk cuts in bytes.
 CHUNK_BYTES = 1024
 
@@ -69,10 +71,13 @@ class PieceEncoder:
         self.ids = pa.array([], pa.large_binary())
 
     def _learn(self, pieces: pa.Array) -> None:
-        texts = pieces.cast(pa.large_string()).to_pylist()
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        flat = np.fromiter(chain.from_iterable(found), np.uint32)
-        ends = np.cumsum([0, *map(len, found)])
+        ids, lengths = [], [np.zeros(1, np.int64)]
+        for at in range(0, len(pieces), LEARNED_AT_ONCE):
+            texts = pieces[at : at + LEARNED_AT_ONCE].cast(pa.large_string()).to_pylist()
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+            lengths.append(np.fromiter(map(len, found), np.int64))
+        flat, ends = np.concatenate(ids), np.cumsum(np.concatenate(lengths))
         self.pieces = pa.concat_arrays([self.pieces, pieces])
         self.ids = pa.concat_arrays([self.ids, ta.pieces(flat.view(np.uint8), ends * 4)])
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text worked on at a time. A longer text is still handled whole.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 3_000_000
 
 
 def byte_class(*ranges: tuple[int, int]) -> np.ndarray:
