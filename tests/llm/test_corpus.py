@@ -131,6 +131,21 @@ def test_similar_vectors(spark, monkeypatch):
     assert embeddings.near_duplicate_vectors(docs.limit(0)).isEmpty()
 
 
+def test_large_group_of_near_copies_links_whole(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "CELL_ROWS", 300)
+    monkeypatch.setattr(embeddings, "LEAF_ROWS", 40)
+    rng = np.random.default_rng(6)
+    centre = rng.standard_normal(32)
+    made = np.concatenate([centre + 0.09 * rng.standard_normal((1500, 32)), rng.standard_normal((1500, 32))])
+    rows = [(i, [float(x) for x in v], 1) for i, v in enumerate(made)]
+    unit = made / np.linalg.norm(made, axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.98).sum(1) - 1
+    found = {row.vec_id: row for row in embeddings.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    links = np.array([found[i].n_links for i in range(len(rows))])
+    assert (links <= expected).all() and links.sum() >= 0.98 * expected.sum()
+    assert {found[i].component_id for i in range(1500) if expected[i] > 20} == {0}
+
+
 def test_urls(spark):
     urls = {
         1: ("http://A.Example.ORG/es/1?x", "a.example.org", "/es/1", "example.org/es/", "block"),
