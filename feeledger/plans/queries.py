@@ -358,9 +358,9 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collect_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bad link, release, archive and row, with stage and reason."""
-    p = _pipeline(spark, data_dir)
-    return quality.collect_rejects(p, backfill=p.backfill(hist.ANY_VERSION))
+    """Every bad link, release, archive, row and merge of a batch load, with stage and reason."""
+    p, result = _load(spark, data_dir)
+    return quality.collect_rejects(p, backfill=p.backfill(hist.ANY_VERSION), steps=result.steps)
 
 
 def check_unique_key_history(spark: SparkSession, data_dir: str) -> DataFrame:
