@@ -26,7 +26,8 @@ DEPTH = 3
 #: have on average under this many pages each.
 MAX_VALUES = 8
 PAGES_PER_VALUE = 4.0
-#: Labelled pages that a template borrows from its host's overall share.
+#: Labelled pages that a template borrows from its host's overall share, the host from
+#: that of all labelled pages, and these from an even one.
 PRIOR_PAGES = 4.0
 #: Branches whose blocked shares differ by fewer standard errors are merged.
 MERGE_ERRORS = 1.0
@@ -73,11 +74,14 @@ def template_verdicts(paths: DataFrame) -> DataFrame:
     """For each ``host`` and ``template``, its ``purity``: the smoothed share of blocked among labelled pages.
 
     Templates of a host that differ little from the host as a whole, given how few
-    labelled pages they have, are merged into one branch and share its purity.
+    labelled pages they have, are merged into one branch and share its purity. The host's
+    own share is smoothed as well, so a single blocked page says little about its others.
     """
     found = paths.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
     hosts = found.groupBy("host").agg(F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"))
-    overall = F.col("all_blocked") / F.greatest("all_labelled", F.lit(1))
+    everywhere = hosts.agg(((F.sum("all_blocked") + PRIOR_PAGES / 2) / (F.sum("all_labelled") + PRIOR_PAGES)).alias("everywhere"))
+    hosts = hosts.crossJoin(F.broadcast(everywhere))
+    overall = (F.col("all_blocked") + PRIOR_PAGES * F.col("everywhere")) / (F.col("all_labelled") + PRIOR_PAGES)
     error = F.sqrt((overall * (1 - overall) + 0.01) / F.greatest("labelled", F.lit(1)))
     own = F.col("blocked") / F.greatest("labelled", F.lit(1))
     merged = (F.col("labelled") == 0) | (F.abs(own - overall) < MERGE_ERRORS * error)

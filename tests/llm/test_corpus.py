@@ -161,6 +161,13 @@ def test_urls(spark):
     assert found == {i: row[1:] for i, row in urls.items()}
 
 
+def test_one_blocked_page_leaves_its_host_open(spark):
+    urls = ["http://blog.com/bad/1", *(f"http://blog.com/{name}/{i}" for name in ("a", "b") for i in range(20))]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = url_templates.filter_urls(pages, [("blog.com", "/bad/", "block")])
+    assert [row.page_id for row in found.where("verdict = 'block'").collect()] == [0]
+
+
 def test_templates_with_blocked_pages_are_rejected(spark):
     rules = [("shop.com", "/spam/1", "block"), ("shop.com", "/news/1", "allow")]
     rows = [(kind * 1000 + i, f"http://shop.com/{name}/{i}") for kind, name in enumerate(["spam", "news"]) for i in range(100, 300)]
