@@ -74,6 +74,15 @@ def test_repeated_passages_are_cut_from_later_documents(spark):
     assert next(row.text for row in found if row.doc_id == 40) == ""
 
 
+def test_short_passages_are_cut_to_their_ends(spark):
+    kept = {i: (f"{words(300 + i, 60)} <", f"> {words(400 + i, 60)}") for i in range(60)}
+    copied = {i: f"[{words(500 + i, 60)[:250]}]" for i in range(60)}
+    rows = [(i, copied[i].join(kept[i])) for i in kept]
+    rows += [(100 + i, f"{words(600 + i, 50)} ({copied[i]}) {words(700 + i, 50)}") for i in kept]
+    found = passages.cut_repeated_passages(spark.createDataFrame([(i, t, None, None) for i, t in rows], DOCS)).collect()
+    assert {row.doc_id: row.text for row in found} == {100 + i: f"{words(600 + i, 50)} () {words(700 + i, 50)}" for i in kept}
+
+
 def test_repeated_lines_equal_a_plain_search(spark):
     rng = random.Random(4)
     pool = ["", " ", "}", "short", *(words(i, 6) for i in range(12))]
