@@ -4,11 +4,12 @@ release-to-release differences, code lifecycles and coverage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from feeledger.functions.text import VALUE_DECIMAL, is_decimal_text, month_start, to_value
+from feeledger.operators.history import backfill
 from feeledger.plans.sizing import row_count_at_most
 
 # Pricing segments up to this many rows are broadcast to the billing lines;
@@ -74,23 +75,19 @@ def pricing_segments(history: DataFrame) -> DataFrame:
     return clean.unionByName(cut)
 
 
-def priced_charges(charges: DataFrame, history: DataFrame) -> DataFrame:
-    """Each billing line with the unit value in effect on its service day.
+def match_segments(lines: DataFrame, segments: DataFrame) -> DataFrame:
+    """Each line with the columns of the segment of its code and service year that holds its service time.
 
-    A line takes the version with its code and service year whose
-    ``[start, end)`` holds the service time; when several do (overlapping
-    versions), the latest start wins, then the greatest value. Versions are
-    first turned into disjoint segments (:func:`pricing_segments`), so each line
-    matches at most one and the billing lines are scanned once and never
-    regrouped. Columns: the charge columns plus ``unit_value, rvu``.
+    ``segments`` has ``yr, code, seg_start, seg_end`` (null: open) and further columns,
+    and is disjoint per (yr, code), so each line comes back once, with nulls where no
+    segment fits. A small segment table is broadcast; otherwise both sides are salted.
     """
-    segments = pricing_segments(history)
-    line_cols = charges.columns
+    found = [c for c in segments.columns if c not in ("yr", "code")]
     if row_count_at_most(segments, PRICE_BROADCAST_ROWS):
-        left, right, salt = charges, F.broadcast(segments), []
+        left, right, salt = lines, F.broadcast(segments), []
     else:
-        left = charges.withColumn(
-            "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in line_cols]), F.lit(PRICE_SALT_BUCKETS))
+        left = lines.withColumn(
+            "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in lines.columns]), F.lit(PRICE_SALT_BUCKETS))
         )
         right = segments.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(PRICE_SALT_BUCKETS - 1))))
         salt = ["_salt"]
@@ -103,7 +100,22 @@ def priced_charges(charges: DataFrame, history: DataFrame) -> DataFrame:
     )
     for key in salt:
         cond = cond & (F.col(f"c.{key}") == F.col(f"s.{key}"))
-    priced = c.join(s_, cond, "left").select(*[F.col(f"c.{col}") for col in line_cols], F.col("s.unit_value"))
+    return c.join(s_, cond, "left").select(
+        *[F.col(f"c.{col}") for col in lines.columns], *[F.col(f"s.{col}") for col in found]
+    )
+
+
+def priced_charges(charges: DataFrame, history: DataFrame) -> DataFrame:
+    """Each billing line with the unit value in effect on its service day.
+
+    A line takes the version with its code and service year whose
+    ``[start, end)`` holds the service time; when several do (overlapping
+    versions), the latest start wins, then the greatest value. Versions are
+    first turned into disjoint segments (:func:`pricing_segments`), so each line
+    matches at most one and the billing lines are scanned once and never
+    regrouped. Columns: the charge columns plus ``unit_value, rvu``.
+    """
+    priced = match_segments(charges, pricing_segments(history)).drop("seg_start", "seg_end")
     return priced.withColumn("rvu", (F.col("unit_value") * F.col("quantity")).cast(VALUE_DECIMAL))
 
 
@@ -355,6 +367,153 @@ def history_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def year_stretches(history: DataFrame) -> DataFrame:
+    """Each (yr, code)'s year cut into covered stretches and gaps, without holes.
+
+    A stretch is covered while any version is in effect; a gap is a longest stretch in
+    which none is. Years in which a code has no version give no rows.
+    Columns: ``yr, code, seg_start, seg_end, is_gap``.
+    """
+    first = F.make_timestamp_ntz(F.col("yr"), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    last = F.make_timestamp_ntz(F.col("yr") + 1, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    covered = pricing_segments(history).select(
+        "yr", "code", F.greatest("seg_start", first).alias("from"), F.least("seg_end", last).alias("to")
+    ).filter(F.col("from") < F.col("to"))
+    order = Window.partitionBy("yr", "code").orderBy("from")
+    around = covered.withColumns({
+        "is_first": F.lag("from").over(order).isNull(), "next": F.coalesce(F.lead("from").over(order), last)
+    })
+
+    def stretch(start: Column, end: Column, is_gap: bool) -> Column:
+        return F.struct(start.alias("seg_start"), end.alias("seg_end"), F.lit(is_gap).alias("is_gap"))
+
+    stretches = F.array(
+        F.when(F.col("is_first"), stretch(first, F.col("from"), True)),
+        stretch(F.col("from"), F.col("to"), False),
+        stretch(F.col("to"), F.col("next"), True),
+    )
+    return around.select("yr", "code", F.explode(stretches).alias("x")).select("yr", "code", "x.*").filter("seg_start < seg_end")
+
+
+def history_gaps(lines: DataFrame, history: DataFrame) -> DataFrame:
+    """Gaps in the history that hold billing lines: no version of the line's code was in effect.
+
+    A code without any version in a year has one gap, the whole year. Lines without code
+    or service time are left out. Columns: ``code, yr, gap_start, gap_end`` (exclusive),
+    ``service_days`` (distinct days of service in the gap) and ``lines``.
+    """
+    dated = lines.filter(F.col("code").isNotNull() & F.col("service_at").isNotNull()).select("code", "service_at")
+    located = match_segments(dated, year_stretches(history)).filter(F.coalesce("is_gap", F.lit(True)))
+    yr = F.year("service_at")
+
+    def new_year(year):
+        return F.make_timestamp_ntz(year, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+
+    return located.groupBy(
+        "code", yr.alias("yr"), F.coalesce("seg_start", new_year(yr)).alias("gap_start"),
+        F.coalesce("seg_end", new_year(yr + 1)).alias("gap_end"),
+    ).agg(F.count_distinct(F.to_date("service_at")).alias("service_days"), F.count(F.lit(1)).alias("lines"))
+
+
+def releases_in_effect(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """For each ``day``, the last release (by effective date, then name) in effect on it.
+
+    The window has no partition key: it sees one row per release and per day asked for.
+    Columns: ``day, release`` (null before the first release).
+    """
+    releases = rows.select(F.col("effective_date").alias("day"), "release").distinct()
+    both = releases.withColumn("asked", F.lit(False)).unionByName(
+        days.select("day", F.lit(None).cast("string").alias("release"), F.lit(True).alias("asked")).distinct()
+    )
+    so_far = Window.orderBy("day", "asked", "release").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return both.withColumn("release", F.last("release", ignorenulls=True).over(so_far)).filter("asked").select("day", "release")
+
+
+def unit_rvu_by_quarter_release(lines: DataFrame, release_rows: DataFrame) -> DataFrame:
+    """Relative value billed per unit and quarter, by the release in effect and by the one before.
+
+    A quarter is priced with the release in effect on its first day, and again with that
+    of the quarter before, to show what the newer release changed. Lines are added up per
+    unit, quarter and code before any value is looked up, so only these sums are joined.
+    Columns: ``accounting_unit, quarter, release, lines, quantity, rvu, unpriced_lines,
+    previous_release, previous_rvu``.
+    """
+    sums = (
+        lines.filter(F.col("service_at").isNotNull())
+        .groupBy("accounting_unit", F.date_trunc("quarter", "service_at").cast("timestamp_ntz").alias("quarter"), "code")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum(F.col("quantity").cast("long")).alias("quantity"))
+    )
+    rows = comparable_rows(release_rows)
+    quarters = sums.select("quarter").distinct()
+    before = F.add_months("quarter", -3).cast("timestamp_ntz")
+    in_effect = releases_in_effect(rows, quarters.select(F.explode(F.array("quarter", before)).alias("day")))
+    current = in_effect.select(F.col("day").alias("quarter"), "release")
+    previous = in_effect.select(F.col("day").alias("_before"), F.col("release").alias("previous_release"))
+    named = quarters.withColumn("_before", before).join(current, "quarter").join(previous, "_before").drop("_before")
+    values = rows.select("release", "code", "unit_value")
+    older = values.toDF("previous_release", "code", "previous_value")
+    priced = sums.join(named, "quarter").join(values, ["release", "code"], "left").join(older, ["previous_release", "code"], "left")
+
+    def total(value: str):
+        return F.sum((F.col(value) * F.col("quantity")).cast(VALUE_DECIMAL)).cast(VALUE_DECIMAL)
+
+    return priced.groupBy("accounting_unit", "quarter", "release", "previous_release").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("quantity").alias("quantity"),
+        total("unit_value").alias("rvu"),
+        F.coalesce(F.sum(F.when(F.col("unit_value").isNull(), F.col("lines"))), F.lit(0)).alias("unpriced_lines"),
+        total("previous_value").alias("previous_rvu"),
+    ).select("accounting_unit", "quarter", "release", "lines", "quantity", "rvu", "unpriced_lines",
+             "previous_release", "previous_rvu")
+
+
+def restated_months(lines: DataFrame, typed: DataFrame, saved: DataFrame, current: DataFrame) -> DataFrame:
+    """How far each service month's relative value moved since the month closed.
+
+    A month closes at midnight of the next month's first day. Lines posted before that
+    were reported, at the prices that the releases saved by then gave; the others came
+    late. ``typed`` are the staged rows, ``saved`` each release's time of saving
+    (``release, saved_at``) and ``current`` the history that all releases give.
+
+    The history as known at each month's close is rebuilt for all months at once: staged
+    rows are copied to the months of their year that close after they were saved, with
+    the month in front of release and code, so that months cannot meet.
+    Columns: ``accounting_unit, service_month, reported_lines, reported_rvu, late_lines,
+    late_rvu, revalued_rvu, current_rvu``; unpriced lines add 0.
+    """
+    def of_month(month, name: str):
+        return F.concat(F.lpad(month.cast("string"), 2, "0"), F.lit("|"), F.col(name))
+
+    month = F.col("_month")
+    close = F.add_months(F.make_date("yr", month, F.lit(1)), 1).cast("timestamp_ntz")
+    known = (
+        typed.join(saved, "release").withColumn("_month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+        .filter(F.col("saved_at") < close)
+        .withColumns({"release": of_month(month, "release"), "code": of_month(month, "code")})
+        .select(*typed.columns)
+    )
+    service = F.month("service_at")
+    dated = lines.filter(F.col("service_at").isNotNull()).select("accounting_unit", "code", "service_at", "posted_at", "quantity")
+    now = priced_charges(dated, current).drop("unit_value").withColumnRenamed("rvu", "_now")
+    then = priced_charges(now.withColumn("code", of_month(service, "code")), backfill(known).history)
+    start = month_start(F.col("service_at"))
+    in_time = F.coalesce(F.col("posted_at") < F.add_months(start, 1).cast("timestamp_ntz"), F.lit(False))
+
+    def total(value: str, which):
+        return F.coalesce(F.sum(F.when(which, F.col(value))), F.lit(0)).cast(VALUE_DECIMAL)
+
+    sums = then.withColumn("_in_time", in_time).groupBy("accounting_unit", start.alias("service_month")).agg(
+        F.count_if("_in_time").alias("reported_lines"),
+        total("rvu", F.col("_in_time")).alias("reported_rvu"),
+        F.count_if(~F.col("_in_time")).alias("late_lines"),
+        total("_now", ~F.col("_in_time")).alias("late_rvu"),
+        total("_now", F.lit(True)).alias("current_rvu"),
+    )
+    revalued = (F.col("current_rvu") - F.col("late_rvu") - F.col("reported_rvu")).cast(VALUE_DECIMAL)
+    return sums.select("accounting_unit", "service_month", "reported_lines", "reported_rvu", "late_lines", "late_rvu",
+                       revalued.alias("revalued_rvu"), "current_rvu")
+
+
 # Expected-result SQL (DuckDB dialect) stating what the current-value report returns.
 HISTORY_CURRENT_SQL = """
 SELECT code, yr, unit_value, start_date

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from feeledger.functions.text import month_start
-from feeledger.plans.sizing import broadcast_if_small
+from feeledger.plans.sizing import DEFAULT_MAX_ROWS, broadcast_if_small, row_count_at_most
 
 CODE_FORMAT = r"^[A-Z0-9]{5}$"
 MICROS_PER_DAY = 86_400_000_000
@@ -79,6 +79,44 @@ def duplicate_charges(charges: DataFrame) -> DataFrame:
     )
 
 
+#: Without a value here a billing line cannot be priced.
+NEEDED_TO_PRICE = ["code", "accounting_unit", "service_at", "quantity"]
+
+
+def distinct_charges(charges: DataFrame) -> DataFrame:
+    """Billing lines without resent copies (rows equal in all columns, nulls equal).
+
+    Copies share their ``charge_id``, so only lines whose id repeats are regrouped as
+    whole rows, notes included; the others stay in place. Where too many ids repeat to
+    broadcast them, all lines are regrouped.
+    """
+    repeated = charges.groupBy("charge_id").count().filter(F.col("count") > 1).select("charge_id")
+    if not row_count_at_most(repeated, DEFAULT_MAX_ROWS):
+        return charges.distinct()
+    repeated = F.broadcast(repeated)
+    return charges.join(repeated, "charge_id", "left_anti").unionByName(
+        charges.join(repeated, "charge_id", "left_semi").distinct()
+    )
+
+
+def clean_charges(charges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Billing lines fit for pricing, and the lines set aside with a ``reason``.
+
+    Codes lose the spaces around them (an empty code becomes null) and resent copies
+    become one line. A line without code, accounting unit, service time or quantity is
+    set aside. Lines of one ``charge_id`` that differ in any column all stay, as do
+    reversals and local codes. Both parts together are the distinct lines, and cleaning
+    clean lines changes nothing.
+    """
+    trimmed = charges.withColumn("code", F.nullif(F.trim("code"), F.lit("")))
+    missing = F.concat_ws("; ", *[F.when(F.col(c).isNull(), F.lit(f"no {c}")) for c in NEEDED_TO_PRICE])
+    usable = F.lit(True)
+    for name in NEEDED_TO_PRICE:
+        usable = usable & F.col(name).isNotNull()
+    # Copies are equal in these columns too, so each part is made distinct on its own.
+    return distinct_charges(trimmed.filter(usable)), trimmed.filter(~usable).distinct().withColumn("reason", missing)
+
+
 def nonstandard_charge_codes(charges: DataFrame) -> DataFrame:
     """Code values that cannot match a schedule code, with their line counts.
 
@@ -216,3 +254,10 @@ FROM charge_detail WHERE code IS NOT NULL
 GROUP BY code
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM charge_detail WHERE code IS NOT NULL)
 """
+
+CLEAN_CHARGES_SQL = """
+SELECT DISTINCT * REPLACE (nullif(trim(code, ' '), '') AS code)
+FROM charge_detail
+WHERE nullif(trim(code, ' '), '') IS NOT NULL AND accounting_unit IS NOT NULL
+  AND service_at IS NOT NULL AND quantity IS NOT NULL
+"""

@@ -15,8 +15,9 @@ The merge applies one release's typed staging rows to a history:
   open row of the code starts, when a row would close on its own start date, or
   when the history key ``(code, start_date, end_date)`` would repeat.
 
-The backfill builds, in one window pass over (yr, code), the history that
-folding every release in name order into an empty history gives.
+Applying releases one at a time costs a few jobs each. :func:`merge_in_order`
+applies any number of them to a stored history in one window pass over (yr, code)
+with the same result, and :func:`backfill` does so for an empty history.
 """
 
 from __future__ import annotations
@@ -58,9 +59,12 @@ def check_unique_key(df: DataFrame, key: list[str] = KEY) -> DataFrame:
 def new_versions(history: DataFrame, typed: DataFrame, match: str = ANY_VERSION) -> DataFrame:
     """History rows a release would insert: staged values not yet held for the year and code."""
     _check_rule(match)
+    version = ["yr", "code", "unit_value"]
     blockers = history if match == ANY_VERSION else history.filter(F.col("end_date").isNull())
-    blockers = blockers.select("yr", "code", "unit_value")
-    return as_history(typed.join(blockers, ["yr", "code", "unit_value"], "left_anti"))
+    # The history may be large and the release is small: reduce the history to the release's
+    # versions first, so that only these few rows are subtracted and the history stays in place.
+    held = blockers.select(*version).join(typed.select(*version), version, "left_semi").distinct()
+    return as_history(typed.join(held, version, "left_anti"))
 
 
 def close_versions(history: DataFrame, typed: DataFrame) -> DataFrame:
@@ -148,44 +152,38 @@ class StepResult:
 
 def apply_release(
     spark: SparkSession,
-    history: DataFrame,
+    history: DataFrame | storage.YearParts,
     typed: DataFrame,
     release: str,
     load_seq: int,
     folder: str,
     match: str = ANY_VERSION,
-    release_rows: int | None = None,
+    facts: "ReleaseFacts | None" = None,
     blocked_codes: DataFrame | None = None,
-    effective: "dt.datetime | None" = None,
-) -> tuple[DataFrame, StepResult]:
-    """Apply one release to ``history``; write the result as a new snapshot folder.
+) -> tuple[storage.YearParts, StepResult]:
+    """Apply one release to ``history``; write the years it belongs to as a new folder.
 
     One job counts insertions, closings and refusal reasons together; a second
-    writes the snapshot, which is then read back so the next step starts from
-    files, not from a growing lineage. A refused release writes nothing and
-    returns ``history`` unchanged. ``release_rows`` (the release's staged row
-    count, when known) decides whether its rows are broadcast to the history;
-    ``effective`` (its effective date, when known) confines the joins to the
-    year it belongs to, the other years passing through untouched.
+    writes the release's year, normally a single one, which later steps read from
+    there. All other years stay where they are, so a step costs what its year
+    holds, not what the history holds. A refused release writes nothing.
+    ``facts`` (see :func:`release_facts`) spares a job when known.
     """
+    parts = history if isinstance(history, storage.YearParts) else storage.YearParts(history)
     t = typed.filter(F.col("release") == F.lit(release))
+    facts = facts or release_facts(t).get(release)
+    if facts is None:
+        return parts, StepResult(release, load_seq, False)
     # One release holds at most one row per code of its schedule; broadcasting it
     # (after the size check) keeps every join of the step free of shuffles.
-    if release_rows is None:
-        t = broadcast_if_small(t, STEP_BROADCAST_ROWS)
-    elif release_rows <= STEP_BROADCAST_ROWS:
+    if facts.rows <= STEP_BROADCAST_ROWS:
         t = F.broadcast(t)
-    if effective is None:
-        year_rows, other_years = history, None
-    else:
-        in_year = F.col("yr") == F.lit(effective.year)
-        year_rows = history.filter(in_year)
-        other_years = history.filter(~in_year | F.col("yr").isNull())
+    year_rows = parts.of_years(facts.years)
     summary = (
         new_versions(year_rows, t, match).select(F.lit("inserted").alias("kind"))
         .unionByName(close_versions(year_rows, t).select(F.lit("closed").alias("kind")))
         .unionByName(
-            merge_refusals(history, t, match, blocked_codes, effective).select(F.col("reason").alias("kind"))
+            merge_refusals(parts.whole(), t, match, blocked_codes, facts.effective).select(F.col("reason").alias("kind"))
         )
         .groupBy("kind")
         .count()
@@ -195,28 +193,33 @@ def apply_release(
     inserted = counts.pop("inserted", 0)
     closed = counts.pop("closed", 0)
     if counts:
-        return history, StepResult(release, load_seq, True, sorted(counts))
-    merged = merge_release(year_rows, t, match)
-    if other_years is not None:
-        merged = other_years.unionByName(merged)
+        return parts, StepResult(release, load_seq, True, sorted(counts))
     path = f"{folder}/step-{load_seq:05d}"
-    storage.write_history(merged, path)
-    return storage.read_history(spark, path), StepResult(
-        release, load_seq, False, [], inserted, closed, path
-    )
+    replaced = storage.write_years(merge_release(year_rows, t, match), path)
+    return parts.replace(replaced), StepResult(release, load_seq, False, [], inserted, closed, path)
+
+
+@dataclass(frozen=True)
+class ReleaseFacts:
+    """What a merge step needs to know of its release beforehand."""
 
+    rows: int
+    years: list[int]
+    effective: "dt.datetime | None"
 
-def release_sizes(typed: DataFrame) -> dict[str, int]:
-    """Staged rows per release, one small row per release on the driver."""
-    return {name: n for name, (n, _) in release_facts(typed).items()}
 
+def release_facts(typed: DataFrame) -> dict[str, ReleaseFacts]:
+    """Per release: staged rows, the years they belong to and their effective date (None if several).
 
-def release_facts(typed: DataFrame) -> dict[str, tuple[int, "dt.datetime | None"]]:
-    """Per release: staged row count and its single effective date (None if it has several)."""
+    One small row per release reaches the driver.
+    """
     rows = typed.groupBy("release").agg(
-        F.count(F.lit(1)).alias("n"), F.min("start_date").alias("lo"), F.max("start_date").alias("hi")
+        F.count(F.lit(1)).alias("n"), F.collect_set("yr").alias("years"),
+        F.min("start_date").alias("lo"), F.max("start_date").alias("hi"),
     ).collect()
-    return {r["release"]: (r["n"], r["lo"] if r["lo"] == r["hi"] else None) for r in rows}
+    return {
+        r["release"]: ReleaseFacts(r["n"], sorted(r["years"]), r["lo"] if r["lo"] == r["hi"] else None) for r in rows
+    }
 
 
 def fold_releases(
@@ -227,7 +230,7 @@ def fold_releases(
     match: str = ANY_VERSION,
     order: list[tuple[int, str]] | None = None,
 ) -> tuple[DataFrame, list[StepResult]]:
-    """Apply releases one at a time, each step seeing the previous step's snapshot.
+    """Apply releases one at a time, each step seeing the previous step's result.
 
     ``typed`` should be materialized (see :func:`storage.cut_lineage`) so each
     step reads it instead of re-parsing archives. Codes whose starting rows
@@ -236,14 +239,13 @@ def fold_releases(
     blocked = storage.cut_lineage(repeated_key_codes(history))
     facts = release_facts(typed)
     steps = []
-    current = history
+    parts = storage.YearParts(history)
     for load_seq, release in order if order is not None else sorted_releases(facts):
-        n, effective = facts.get(release, (0, None))
-        current, step = apply_release(
-            spark, current, typed, release, load_seq, folder, match, n, blocked, effective
+        parts, step = apply_release(
+            spark, parts, typed, release, load_seq, folder, match, facts.get(release), blocked
         )
         steps.append(step)
-    return current, steps
+    return parts.whole(), steps
 
 
 def sorted_releases(sizes: dict) -> list[tuple[int, str]]:
@@ -326,3 +328,190 @@ def backfill(typed: DataFrame, match: str = ANY_VERSION, materialized: bool = Fa
         if culprit is None:
             return Backfill(as_history(_versions(runs)), refused)
         refused.append(culprit)
+
+
+ADDED, CLOSED = "added_by", "closed_by"
+OWN_START = "closes a row on its own start date"
+SAME_START = "new version starts where an open row of the code starts"
+REPEATED_BEFORE = "history key repeats before closing"
+REPEATED_AFTER = "history key repeats after the merge"
+
+
+def _versions_with_cause(history: DataFrame, obs: DataFrame, match: str) -> DataFrame:
+    """The versions that merging ``obs`` in release order into ``history`` leaves.
+
+    History rows and observations share one window over (yr, code), history first.
+    A run of equal observed values acts once, where it starts: it closes the open
+    rows of other values and, unless the rule finds its value held, adds a version.
+    So an open history row ends at the first run of another value, which is the
+    first or the second run, and an added version at the run after its own.
+    Columns: the history columns, ``added_by``, ``closed_by`` (releases, null for
+    what the history held or left open) and ``_own_start``, the release of a run
+    that would close a row added on the same date.
+    """
+    staged = F.col(ADDED).isNotNull()
+    rows = history.select(*schemas.HISTORY_COLUMNS, F.lit(None).cast("string").alias(ADDED)).unionByName(
+        obs.select(*schemas.HISTORY_COLUMNS, F.col("release").alias(ADDED))
+    )
+    group = Window.partitionBy("yr", "code")
+    by_code = group.orderBy(ADDED)
+    by_value = Window.partitionBy("yr", "code", "unit_value")
+    before = F.lag(F.when(staged, F.col("unit_value"))).over(by_code)
+    runs = rows.withColumn("_before", before).filter(
+        ~staged | F.col("_before").isNull() | (F.col("_before") != F.col("unit_value"))
+    )
+    if match == ANY_VERSION:
+        held = F.coalesce(F.max(~staged).over(by_value), F.lit(False))
+        earlier = F.count_if(staged).over(by_value.orderBy(ADDED).rowsBetween(Window.unboundedPreceding, -1))
+        adds = ~held & (earlier == 0)
+    else:
+        held = F.coalesce(F.max(~staged & F.col("end_date").isNull()).over(by_value), F.lit(False))
+        adds = ~(held & F.col("_before").isNull())
+    run = F.struct(F.col(ADDED).alias("release"), F.col("start_date").alias("day"), "unit_value")
+    marked = runs.withColumn("_adds", F.when(staged, adds)).withColumns({
+        "_next": F.lead(run).over(by_code),
+        "_first": F.min(F.when(staged & F.col("_before").isNull(), run)).over(group),
+        "_second": F.min(F.when(staged & F.col("_before").isNotNull(), run)).over(group),
+        "_last_adds": F.lag("_adds").over(by_code),
+        "_last_day": F.lag(F.when(staged, F.col("start_date"))).over(by_code),
+    })
+    ends_old = F.when(F.col("unit_value") != F.col("_first.unit_value"), F.col("_first")).when(
+        F.col("unit_value") == F.col("_first.unit_value"), F.col("_second")
+    )
+    ender = F.when(F.col("end_date").isNull(), F.when(staged, F.col("_next")).otherwise(ends_old))
+    clash = staged & F.col("_last_adds") & (F.col("_last_day") == F.col("start_date"))
+    return marked.withColumn("_ender", ender).select(
+        "yr", "code", "unit_value", "start_date",
+        F.coalesce("end_date", F.col("_ender.day")).alias("end_date"), "inserted_at",
+        ADDED, F.col("_ender.release").alias(CLOSED), "_adds", F.when(clash, F.col(ADDED)).alias("_own_start"),
+    )
+
+
+def _refusals(versions: DataFrame) -> DataFrame:
+    """Releases that a merge would refuse, given that all before them were merged: ``release, reason``."""
+    rows = versions.filter(F.coalesce("_adds", F.lit(True)))
+    own_start = versions.filter(F.col("_own_start").isNotNull()).select(F.col("_own_start").alias("release")).unionByName(
+        rows.filter(F.col(ADDED).isNull() & F.col(CLOSED).isNotNull() & (F.col("start_date") == F.col("end_date")))
+        .select(F.col(CLOSED).alias("release"))
+    )
+    same_start = Window.partitionBy("code", "start_date")
+    same_key = Window.partitionBy("code", "start_date", "end_date").orderBy("_cause")
+    was_open = F.col(ADDED).isNull() & (F.col("end_date").isNull() | F.col(CLOSED).isNotNull())
+    keyed = (
+        rows.filter(F.col("start_date").isNotNull())
+        .withColumn("_cause", F.coalesce(CLOSED, ADDED))
+        # An open history row stands in the way of new rows until the release that closes it.
+        .withColumn("_open_for_ever", F.max(was_open & F.col(CLOSED).isNull()).over(same_start))
+        .withColumn("_open_until", F.max(F.when(was_open, F.col(CLOSED))).over(same_start))
+        .withColumn("_nth", F.row_number().over(same_key))
+    )
+    collide = F.col(ADDED).isNotNull() & (F.col("_open_for_ever") | (F.col("_open_until") >= F.col(ADDED)))
+    return (
+        own_start.select("release", F.lit(OWN_START).alias("reason"))
+        .unionByName(keyed.filter(collide).select(F.col(ADDED).alias("release"), F.lit(SAME_START).alias("reason")))
+        .unionByName(
+            keyed.filter((F.col("_nth") > 1) & F.col("_cause").isNotNull())
+            .select(F.col("_cause").alias("release"), F.lit(REPEATED_AFTER).alias("reason"))
+        )
+    )
+
+
+@dataclass
+class Merged:
+    """Outcome of merging releases in order.
+
+    ``rows`` holds the merged years in the history layout plus ``added_by`` and
+    ``closed_by``, the releases that added and closed each row (null where the
+    history already had it so). ``refused`` maps refused releases to reasons.
+    """
+
+    rows: DataFrame
+    years: list[int]
+    refused: dict[str, list[str]]
+
+
+def merge_in_order(history: storage.YearParts, typed: DataFrame, match: str = ANY_VERSION) -> Merged:
+    """Apply every release of ``typed`` to ``history``, in name order, in one window pass.
+
+    The result equals applying them one at a time (:func:`fold_releases`), at the cost
+    of one shuffle of the years they belong to. A refused release changes nothing: the
+    first one found is left out and the pass repeats, so there is one more pass than
+    refusals. ``typed`` should be materialized.
+    """
+    _check_rule(match)
+    years = sorted(r["yr"] for r in typed.select("yr").distinct().collect())
+    whole, start = history.whole(), history.of_years(years)
+    stray = whole.filter(F.year("start_date") != F.col("yr"))
+    # Keys are unique over the whole history, but rows of two years can only share one
+    # if some row starts outside its year.
+    scope = start if stray.isEmpty() else whole
+    blocked = typed.join(repeated_key_codes(whole), "code", "left_semi").select("release").distinct()
+    refused = {r["release"]: [REPEATED_BEFORE] for r in blocked.collect()}
+    while True:
+        active = typed.filter(~F.col("release").isin(list(refused))) if refused else typed
+        versions = _versions_with_cause(scope, active, match)
+        found = _refusals(versions).groupBy("release").agg(F.sort_array(F.collect_set("reason")).alias("reasons"))
+        first = found.orderBy("release").limit(1).collect()
+        if not first:
+            kept = versions.filter(F.coalesce("_adds", F.lit(True)) & F.col("yr").isin(years))
+            return Merged(kept.select(*schemas.HISTORY_COLUMNS, ADDED, CLOSED), years, refused)
+        refused[first[0]["release"]] = first[0]["reasons"]
+
+
+def backfill_new_codes(history: DataFrame, typed: DataFrame, match: str = ANY_VERSION) -> DataFrame:
+    """The versions that codes without history in a year missed, for a history that lacks them.
+
+    Releases are never loaded twice, so a code first billed after a release landed has
+    no versions from it. ``typed`` are the staged rows of the landed releases. Returned
+    are the versions that merging these into an empty history gives, for the (yr, code)
+    pairs of which ``history`` has no row at all; pairs that it has are left alone.
+    """
+    rebuilt = backfill(typed, match).history
+    pair = ["yr", "code"]
+    held = history.select(*pair).join(rebuilt.select(*pair), pair, "left_semi").distinct()
+    return as_history(rebuilt.join(held, pair, "left_anti"))
+
+
+def repair_history(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The history mended so that a code has at most one value on any day, and the rows set aside.
+
+    Rows without code, value or start are set aside, with a ``reason``. A row belongs to
+    the year it starts in. Of rows of one code and start the one inserted last stays
+    (then an open one, then the one ending last). An end on or before the start is void.
+    A version then ends where the next one of its year and code starts, unless it ended
+    earlier. A history in order comes back unchanged.
+    """
+    missing = F.concat_ws("; ", *[F.when(F.col(c).isNull(), F.lit(f"no {c}")) for c in ("code", "unit_value", "start_date")])
+    by_start = Window.partitionBy("yr", "code", "start_date").orderBy(
+        F.col("inserted_at").desc_nulls_last(), F.col("end_date").desc_nulls_first(), F.col("unit_value").desc()
+    )
+    rows = history.withColumn("_missing", missing)
+    dated = rows.filter(F.col("_missing") == "").withColumn("_stored_yr", F.col("yr")).withColumn(
+        "yr", F.year("start_date").cast("int")
+    )
+    ranked = dated.withColumn("_nth", F.row_number().over(by_start))
+    next_start = F.lead("start_date").over(Window.partitionBy("yr", "code").orderBy("start_date"))
+    own_end = F.when(F.col("end_date") > F.col("start_date"), F.col("end_date"))
+    kept = ranked.filter(F.col("_nth") == 1).withColumn("end_date", F.least(own_end, next_start))
+    replaced = ranked.filter(F.col("_nth") > 1).withColumn("yr", F.col("_stored_yr")).withColumn(
+        "reason", F.lit("another row of this code and start was kept")
+    )
+    unusable = rows.filter(F.col("_missing") != "").withColumnRenamed("_missing", "reason")
+    columns = [*schemas.HISTORY_COLUMNS, "reason"]
+    return as_history(kept), unusable.select(*columns).unionByName(replaced.select(*columns))
+
+
+# Expected-result SQL (DuckDB dialect) stating what repairing the stored history returns.
+REPAIR_HISTORY_SQL = """
+WITH ranked AS (
+  SELECT * REPLACE (CAST(year(start_date) AS INTEGER) AS yr),
+         row_number() OVER (PARTITION BY code, start_date
+                            ORDER BY inserted_at DESC NULLS LAST, end_date IS NULL DESC, end_date DESC) AS nth
+  FROM value_history WHERE code IS NOT NULL AND unit_value IS NOT NULL AND start_date IS NOT NULL
+)
+SELECT yr, code, unit_value, start_date,
+       least(CASE WHEN end_date > start_date THEN end_date END,
+             lead(start_date) OVER (PARTITION BY yr, code ORDER BY start_date)) AS end_date,
+       inserted_at
+FROM ranked WHERE nth = 1
+"""

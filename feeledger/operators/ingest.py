@@ -22,6 +22,7 @@ from feeledger.functions.text import (
     nullify_cell,
     release_year,
     first_number,
+    to_value,
 )
 from feeledger.sources.archives import DATA_EXTENSION, DATA_TOKEN
 
@@ -117,7 +118,7 @@ def release_problems(parsed: DataFrame) -> DataFrame:
         F.when(F.col("header").isNotNull() & F.col("value_pos").isNull(), F.lit("missing RVU header")),
     )
     return readable(parsed).select(
-        "release", "member", F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason")
+        "release", "path", "member", F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason")
     )
 
 
@@ -135,8 +136,11 @@ def grid_rows(parsed: DataFrame) -> DataFrame:
 
 
 def release_titles(parsed: DataFrame) -> DataFrame:
-    """Each release's title: the third cell of its first record. Columns: ``release, member, title``."""
-    return readable(parsed).select("release", "member", "title")
+    """Each release's title: the third cell of its first record. Columns: ``release, member, title``.
+
+    A member without records has no first record and gives no row.
+    """
+    return readable(parsed).filter(F.col("n_records") > 0).select("release", "member", "title")
 
 
 def release_effective_dates(parsed: DataFrame) -> DataFrame:
@@ -195,6 +199,50 @@ def select_by_header(parsed: DataFrame, null_tokens: list[str] = NULL_TOKENS) ->
     )
 
 
+#: Value columns of the full schedule and the header each stands under.
+SCHEDULE_VALUES = {
+    "work_value": "RVU",
+    "practice_value": "PE RVU NF",
+    "facility_practice_value": "PE RVU F",
+    "malpractice_value": "MP RVU",
+    "total_value": "TOTAL NF",
+    "facility_total_value": "TOTAL F",
+}
+
+
+def full_fee_schedule(parsed: DataFrame) -> DataFrame:
+    """All releases as one typed table, modifier rows included, whatever each one's column layout.
+
+    Cells are picked by header name. Where ``RVU`` stands twice, the second one is the
+    malpractice value. A missing column, an empty cell and a value that is no decimal
+    number give null; rows without any of the six values, such as the closing line, are
+    left out. Columns: ``release, row_no, effective_date, code, modifier, description``
+    and the six values.
+    """
+    usable = parsed.filter(
+        F.col("code_pos").isNotNull() & F.col("mod_pos").isNotNull() & F.col("value_pos").isNotNull()
+        & F.col("effective_date").isNotNull()
+    )
+    places = F.sequence(F.lit(1), F.size("header"))
+    second = F.get(F.filter(places, lambda i: F.get("header", i - 1) == VALUE_HEADER), 1)
+    headers = {"description": "DESCRIPTION", **SCHEDULE_VALUES}
+    named = usable.withColumns({f"_{c}": F.array_position("header", F.lit(name)).cast("int") for c, name in headers.items()})
+    named = named.withColumn("_malpractice_value", F.coalesce(second, F.col("_malpractice_value")))
+    rows = _rows_with(named, ["effective_date", "code_pos", "mod_pos", *[f"_{c}" for c in headers]])
+
+    def cell(place: str):
+        return F.get(F.col("cells"), F.col(place) - 1)
+
+    values = {c: F.when(is_decimal_text(cell(f"_{c}")), to_value(cell(f"_{c}"))) for c in SCHEDULE_VALUES}
+    table = rows.select(
+        "release", "row_no", "effective_date",
+        nullify_cell(cell("code_pos")).alias("code"), nullify_cell(cell("mod_pos")).alias("modifier"),
+        F.nullif(cell("_description"), F.lit("")).alias("description"),
+        *[value.alias(c) for c, value in values.items()],
+    )
+    return table.filter(F.coalesce(*SCHEDULE_VALUES).isNotNull())
+
+
 def drop_modifier_rows(selected: DataFrame) -> DataFrame:
     """Rows with no modifier. Columns: ``release, row_no, code, raw_value`` (+ ``effective_date``)."""
     return selected.filter(F.col("modifier").isNull()).drop("modifier")

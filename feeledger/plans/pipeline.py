@@ -29,14 +29,24 @@ DEFAULT_LOADED_AT = "2024-01-01 00:00:00"
 
 
 class Sources:
-    """The stored tables of one folder, read with their declared schemas."""
+    """The stored tables of one folder, read with their declared schemas.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    With ``as_of``, pages, archives and billing lines are those fetched, saved and
+    posted up to that time; lines without a posting time are left out.
+    """
+
+    ARRIVAL = {"fee_pages": "fetched_at", "release_archives": "modification_time", "charge_detail": "posted_at"}
+
+    def __init__(self, spark: SparkSession, data_dir: str, as_of: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.as_of = as_of
 
     def table(self, name: str) -> DataFrame:
-        return read_named(self.spark, self.data_dir, name)
+        rows = read_named(self.spark, self.data_dir, name)
+        if self.as_of is None or name not in self.ARRIVAL:
+            return rows
+        return rows.filter(F.col(self.ARRIVAL[name]) <= F.lit(self.as_of).cast("timestamp_ntz"))
 
     @property
     def charges(self) -> DataFrame:

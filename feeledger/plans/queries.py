@@ -147,6 +147,11 @@ def release_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pipeline(spark, data_dir).release_rows
 
 
+def full_fee_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All releases in one typed table, with modifier rows and all their values."""
+    return ingest.full_fee_schedule(_pipeline(spark, data_dir).parsed)
+
+
 def header_layout_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each release's column layout."""
     return ingest.header_layout_by_release(_pipeline(spark, data_dir).parsed)
@@ -191,6 +196,13 @@ def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return chg.duplicate_charges(Sources(spark, data_dir).charges)
 
 
+def clean_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billing lines fit for pricing; the lines set aside are written with their reasons."""
+    kept, set_aside = chg.clean_charges(Sources(spark, data_dir).charges)
+    set_aside.write.parquet(f"{storage.run_folder(spark, 'clean-charges')}/set-aside")
+    return kept
+
+
 def nonstandard_charge_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed code values that cannot match a schedule code."""
     return chg.nonstandard_charge_codes(Sources(spark, data_dir).charges)
@@ -280,7 +292,7 @@ def _merge_one(spark: SparkSession, data_dir: str, release: str, match: str) ->
     folder = storage.run_folder(spark, "merge")
     start = p.src.value_history
     result, _ = hist.apply_release(spark, start, p.typed, release, 1, folder, match)
-    return result
+    return result.whole()
 
 
 def scd2_merge_release(spark: SparkSession, data_dir: str, release: str = DEFAULT_RELEASE) -> DataFrame:
@@ -327,6 +339,25 @@ def load_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir)[1].history
 
 
+def continue_load(spark: SparkSession, data_dir: str, first: str = "2022-08-03 06:00:00",
+                  second: str = "2026-01-01 00:00:00") -> DataFrame:
+    """The history after two loads in one folder, the second continuing from the first.
+
+    The first load sees what was fetched, saved and posted up to the time ``first``, the
+    second everything; each stamps the rows it adds with its own time.
+    """
+    folder = storage.run_folder(spark, "continued-load")
+    for loaded_at, as_of in ((first, first), (second, None)):
+        p = Pipeline(Sources(spark, data_dir, as_of), loaded_at)
+        result = jobs.load_releases(spark, p, p.src.value_history, folder)
+    return result.history
+
+
+def withdraw_release(spark: SparkSession, data_dir: str, release: str = "rvu21b") -> DataFrame:
+    """The history after a batch load from which one faulty release was taken back out."""
+    return jobs.withdraw_release(spark, _load(spark, data_dir)[1].folder, release)
+
+
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit table of a batch load, one row per merged release."""
     return _load(spark, data_dir)[1].audit.select(*jobs.AUDIT_COLUMNS)
@@ -359,8 +390,23 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bad link, release, archive, row and merge of a batch load, with stage and reason."""
-    p, result = _load(spark, data_dir)
-    return quality.collect_rejects(p, backfill=p.backfill(hist.ANY_VERSION), steps=result.steps)
+    return _load(spark, data_dir)[1].rejects
+
+
+def backfill_new_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history with the versions that codes billed only later missed, as a new snapshot."""
+    p = _pipeline(spark, data_dir)
+    history, landed = p.src.value_history, p.landed.select("release").distinct()
+    added = hist.backfill_new_codes(history, p.typed.join(landed, "release", "left_semi"))
+    return storage.publish_history(spark, history.unionByName(added), storage.run_folder(spark, "new-codes"))
+
+
+def repair_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history mended and written as a new snapshot, next to the rows set aside."""
+    folder = storage.run_folder(spark, "repaired-history")
+    repaired, set_aside = hist.repair_history(Sources(spark, data_dir).value_history)
+    set_aside.write.parquet(f"{folder}/set-aside")
+    return storage.publish_history(spark, repaired, folder)
 
 
 def check_unique_key_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -414,6 +460,27 @@ def code_rvu_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return ana.code_rvu_by_year(_priced(_pipeline(spark, data_dir), units_only=True))
 
 
+def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of a year in which a billed code has service days but no version in effect."""
+    p = _pipeline(spark, data_dir)
+    lines = chg.lines_in_chosen_units(p.src.charges, p.src.units)
+    return ana.history_gaps(lines, p.backfill(hist.ANY_VERSION).history)
+
+
+def unit_rvu_by_quarter_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relative value per chosen unit and quarter by the release in effect and the one before."""
+    p = _pipeline(spark, data_dir)
+    return ana.unit_rvu_by_quarter_release(chg.lines_in_chosen_units(p.src.charges, p.src.units), p.release_rows)
+
+
+def restate_month_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's relative value moved since its month-end report."""
+    p = _pipeline(spark, data_dir)
+    saved = arc.with_release(p.src.archives).select("release", F.col("modification_time").alias("saved_at"))
+    lines = chg.lines_in_chosen_units(p.src.charges, p.src.units)
+    return ana.restated_months(lines, p.typed, saved, p.backfill(hist.ANY_VERSION).history)
+
+
 def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes added, dropped and revalued by each release."""
     return ana.release_diff(_pipeline(spark, data_dir).release_rows)

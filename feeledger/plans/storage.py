@@ -7,11 +7,12 @@ a fresh sub-folder, so nothing it writes ever replaces a folder being read.
 
 from __future__ import annotations
 
-import json
 import tempfile
 import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feeledger import schemas
 
@@ -85,13 +86,9 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         raise OSError(f"cannot create {path}")
 
 
-def append_json_row(spark: SparkSession, folder: str, name: str, row: dict) -> None:
-    """Append one row to a small JSON-lines table (one file per row, written whole).
-
-    Used for audit and progress logs, where a row is written after the step it
-    records has committed; readers load the folder with a declared schema.
-    """
-    write_marker(spark, f"{folder}/{name}.json", json.dumps(row, default=str) + "\n")
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The text of a marker written by :func:`write_marker`."""
+    return "".join(row[0] for row in spark.read.text(path, wholetext=True).collect())
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -125,6 +122,63 @@ def write_history(history: DataFrame, folder: str) -> None:
     )
 
 
+YEAR_FOLDER = "part="
+
+
+def write_years(history: DataFrame, folder: str) -> dict[int | None, str]:
+    """Write history rows to a new folder with a sub-folder for each year; return these by year.
+
+    Each sub-folder can be read on its own, as its files keep the ``yr`` column.
+    """
+    (
+        history.select(*schemas.HISTORY_COLUMNS, F.col("yr").alias(YEAR_FOLDER.rstrip("=")))
+        .hint("rebalance", "yr")
+        .write.mode("errorifexists")
+        .partitionBy(YEAR_FOLDER.rstrip("="))
+        .parquet(folder)
+    )
+    names = [n.removeprefix(YEAR_FOLDER) for n in list_children(history.sparkSession, folder) if n.startswith(YEAR_FOLDER)]
+    return {int(n) if n.isdigit() else None: f"{folder}/{YEAR_FOLDER}{n}" for n in names}
+
+
+def read_years(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows of a folder written by :func:`write_years`."""
+    return spark.read.schema(schemas.HISTORY).parquet(folder).select(*schemas.HISTORY_COLUMNS)
+
+
+@dataclass(frozen=True)
+class YearParts:
+    """A history some of whose years were replaced, each by a folder written by :func:`write_years`.
+
+    A merge touches the years of its releases only, so it writes these and names
+    the folders that hold the others.
+    """
+
+    start: DataFrame
+    folders: dict[int | None, str] = field(default_factory=dict)
+
+    def replace(self, folders: dict[int | None, str]) -> YearParts:
+        return YearParts(self.start, {**self.folders, **folders})
+
+    def of_years(self, years: list[int]) -> DataFrame:
+        """The rows of ``years``; no other year's folder is read."""
+        stored = [self.folders[y] for y in years if y in self.folders]
+        rest = [y for y in years if y not in self.folders]
+        return self._with_stored(self.start.filter(F.col("yr").isin(rest)) if rest or not stored else None, stored)
+
+    def whole(self) -> DataFrame:
+        """All rows."""
+        untouched = self.start.filter(F.col("yr").isNull() | ~F.col("yr").isin(list(self.folders))) if self.folders else self.start
+        return self._with_stored(untouched, list(self.folders.values()))
+
+    def _with_stored(self, rows: DataFrame | None, folders: list[str]) -> DataFrame:
+        rows = None if rows is None else rows.select(*schemas.HISTORY_COLUMNS)
+        if not folders:
+            return rows
+        stored = self.start.sparkSession.read.schema(schemas.HISTORY).parquet(*folders)
+        return stored if rows is None else rows.unionByName(stored)
+
+
 def newest_complete(spark: SparkSession, root: str, prefix: str = "snap-") -> str | None:
     """The newest complete snapshot folder (``<prefix><number>`` with ``_SUCCESS``) under ``root``."""
     names = [n for n in list_children(spark, root) if n.startswith(prefix)]

@@ -1,15 +1,17 @@
 """Incremental ingest: merge each newly arrived archive into the history.
 
 The file source's checkpoint records which archives were taken, so a restart
-never reprocesses finished files. Each micro-batch parses its archives,
-stages them and folds their releases into the current history one at a time,
-in code-point order of release name, writing every step to a new snapshot
-folder. Only after the batch's last snapshot is complete is a batch marker
-written naming it; a retried batch finds its marker and applies nothing twice.
+never reprocesses finished files. Each micro-batch parses and stages its archives
+and merges the years they belong to anew: the staged rows of all batches, in
+code-point order of release name, into these years of the starting history. So
+a release that arrives late still takes its place, and one batch writes one
+snapshot. A batch counts once its marker, written last, names that snapshot; a
+retried batch finds its marker and applies nothing twice.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,62 +53,60 @@ def archive_folder_stream(spark: SparkSession, folder: str, max_files_per_trigge
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _batch_marker(folder: str, batch_id: int) -> str:
-    return f"{folder}/batches/batch-{batch_id:09d}"
+def _batches(spark: SparkSession, folder: str) -> list[dict]:
+    """What each finished batch wrote: its folder and the folders of the years it merged."""
+    names = storage.list_children(spark, f"{folder}/batches")
+    return [json.loads(storage.read_marker(spark, f"{folder}/batches/{name}")) for name in names]
 
 
-def _last_snapshot(spark: SparkSession, folder: str) -> str | None:
-    markers = storage.list_children(spark, f"{folder}/batches")
-    if not markers:
-        return None
-    fs_path = f"{folder}/batches/{markers[-1]}"
-    text = spark.read.text(fs_path).collect()
-    return text[0]["value"] if text and text[0]["value"] else None
+def current_history(spark: SparkSession, folder: str, start_history: DataFrame) -> DataFrame:
+    """The history after the last finished batch of a job's folder."""
+    parts = storage.YearParts(start_history)
+    for batch in _batches(spark, folder):
+        parts = parts.replace({int(year): path for year, path in batch["years"].items()})
+    return parts.whole()
 
 
 def _processor(spark: SparkSession, codes: DataFrame, start_history: DataFrame, folder: str,
                loaded_at: str, match: str):
     def process(batch: DataFrame, batch_id: int) -> None:
-        marker = _batch_marker(folder, batch_id)
+        marker = f"{folder}/batches/batch-{batch_id:09d}"
         if storage.path_exists(spark, marker):
             return
-        snapshot = _last_snapshot(spark, folder)
-        current = storage.read_history(spark, snapshot) if snapshot else start_history
+        attempt = f"{folder}/attempts/{batch_id:09d}-{uuid.uuid4().hex[:8]}"
         parsed = storage.cut_lineage(ingest.parse_members(arc.read_data_members(batch)))
         staged = stg.stage_releases(ingest.release_rows(ingest.select_by_header(parsed)), codes, loaded_at)
-        typed = storage.cut_lineage(stg.type_staging(staged.rows))
-        earlier = [f"{folder}/staged/{name}" for name in storage.list_children(spark, f"{folder}/batches")]
-        staged_rows = f"{folder}/staged/{marker.rsplit('/', 1)[1]}"
-        typed.write.mode("overwrite").parquet(staged_rows)
-        if earlier:
-            merged = spark.read.schema(typed.schema).parquet(*earlier)
-            newest, oldest = merged.agg(F.max("release")).first()[0], typed.agg(F.min("release")).first()[0]
-            if newest is not None and oldest is not None and oldest < newest:
-                # A late release belongs before merged ones: merge them all again, in order.
-                typed, current, snapshot = typed.unionByName(merged), start_history, None
-        attempt = f"{folder}/history/batch-{batch_id:09d}-{uuid.uuid4().hex[:8]}"
-        last = snapshot or ""
-        blocked = storage.cut_lineage(hist.repeated_key_codes(current))
-        facts = hist.release_facts(typed)
-        for load_seq, release in hist.sorted_releases(facts):
-            n, effective = facts[release]
-            current, step = hist.apply_release(
-                spark, current, typed, release, load_seq, attempt, match, n, blocked, effective
-            )
-            if step.snapshot:
-                last = step.snapshot
-        rejects = ingest.release_problems(parsed).select(
-            "release", F.col("member").alias("item"), "reason"
-        ).unionByName(
-            parsed.filter(F.col("problem").isNotNull()).select("release", F.col("path").alias("item"),
-                                                                F.col("problem").alias("reason"))
+        stg.type_staging(staged.rows).write.parquet(f"{attempt}/staged")
+        arrived = spark.read.parquet(f"{attempt}/staged")
+        years = [row["yr"] for row in arrived.select("yr").distinct().collect()]
+        earlier = [done["folder"] for done in _batches(spark, folder)]
+        typed = spark.read.schema(arrived.schema).parquet(*[f"{path}/staged" for path in [*earlier, attempt]])
+        merged = hist.merge_in_order(storage.YearParts(start_history), typed.filter(F.col("yr").isin(years)), match)
+        written = storage.write_years(merged.rows, f"{attempt}/history") if years else {}
+
+        refused = [(release, release, "; ".join(reasons)) for release, reasons in merged.refused.items()]
+        problems = parsed.filter(F.col("problem").isNotNull())
+        rejects = (
+            ingest.release_problems(parsed).select("release", F.col("path").alias("item"), "reason")
+            .unionByName(problems.select("release", F.col("path").alias("item"), F.col("problem").alias("reason")))
+            .unionByName(stg.staging_rejects(staged).select("release", F.col("code").alias("item"), "reason"))
+            .unionByName(spark.createDataFrame(refused, "release string, item string, reason string"))
         )
-        rejects.write.mode("overwrite").parquet(f"{folder}/rejects/batch-{batch_id:09d}")
-        storage.write_marker(spark, marker, last)
+        rejects.write.parquet(f"{attempt}/rejects")
+        storage.write_marker(spark, marker, json.dumps({"folder": attempt, "years": written}))
 
     return process
 
 
+def rejected_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """What the finished batches rejected, with reasons. Columns: ``release, item, reason``.
+
+    A release refused by the merge is named by each batch that merged its year.
+    """
+    paths = [f"{done['folder']}/rejects" for done in _batches(spark, folder)]
+    return spark.read.schema("release string, item string, reason string").parquet(*paths).distinct()
+
+
 def incremental_ingest(
     spark: SparkSession,
     archives: DataFrame,
@@ -130,5 +130,4 @@ def incremental_ingest(
     writer = writer.trigger(availableNow=True) if trigger_available_now else writer
     query = writer.start()
     query.awaitTermination()
-    snapshot = _last_snapshot(spark, folder)
-    return storage.read_history(spark, snapshot) if snapshot else start_history
+    return current_history(spark, folder, start_history)

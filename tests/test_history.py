@@ -6,7 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 from feeledger import schemas
@@ -52,7 +52,7 @@ def model_fold(releases, match, start=()):
         closes = [
             i for i, h in enumerate(rows)
             if h["end_date"] is None
-            and any(h["yr"] == yr and h["code"] == code and h["unit_value"] != v for yr, code, v in staged)
+            and any(h["yr"] == yr and h["code"] == code and h["unit_value"] not in (v, None) for yr, code, v in staged)
         ]
         bad = any(
             h["end_date"] is None and h["code"] == n["code"] and h["start_date"] == n["start_date"]
@@ -193,7 +193,7 @@ def test_merge_into_existing_history_closes_and_refuses(spark):
         merged, step = hist.apply_release(spark, history, typed, "r01", 1, storage.run_folder(spark, "test-merge"))
         model, model_refused = model_fold(releases, hist.ANY_VERSION, start)
         assert model_refused == refused and step.refused == bool(refused)
-        assert spark_rows(merged) == as_tuples(model)
+        assert spark_rows(merged.whole()) == as_tuples(model)
 
 
 release_strategy = st.lists(
@@ -239,7 +239,7 @@ def test_replaying_the_latest_release_changes_nothing(spark):
     folded, _ = hist.fold_releases(spark, empty, typed, storage.run_folder(spark, "test-replay"))
     again, step = hist.apply_release(spark, folded, typed, "r02", 99, storage.run_folder(spark, "test-replay"))
     assert not step.refused and step.inserted == 0 and step.closed == 0
-    assert spark_rows(again) == spark_rows(folded)
+    assert spark_rows(again.whole()) == spark_rows(folded)
 
 
 def test_open_rule_keeps_at_most_one_open_row(spark):
@@ -247,3 +247,58 @@ def test_open_rule_keeps_at_most_one_open_row(spark):
     typed = spark.createDataFrame(typed_rows(releases_of(spec)), TYPED_SCHEMA)
     rows = spark_rows(hist.backfill(typed, hist.OPEN_VERSION).history)
     assert sum(1 for r in rows if r[4] is None) == 1
+
+
+# Rows a history may hold before any release is merged: years overlapping the releases',
+# two open rows, a row that starts outside its year and one without a value.
+START = [
+    (2019, "00100", "1.5", (2019, 1), None),
+    (2019, "00100", "2", (2019, 4), None),
+    (2019, "00100", None, (2019, 7), None),
+    (2019, "A0001", "3.25", (2018, 10), None),
+    (2019, "A0001", "2", (2019, 1), (2019, 4)),
+    (2018, "99999", "1.5", (2019, 4), None),
+    (2018, "99999", "2", (2018, 1), (2019, 7)),
+    (2020, "99999", "3.25", (2020, 1), None),
+]
+
+
+def texts(rows):
+    """Rows as sorted texts; a value's trailing zeros do not count."""
+    return sorted(repr([v.normalize() if isinstance(v, Decimal) else v for v in row]) for row in rows)
+
+
+@settings(max_examples=20, deadline=None, phases=[Phase.generate], suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(spec=release_strategy, year_split=st.booleans(), held=st.sets(st.sampled_from(START)))
+def test_merging_in_one_pass_equals_the_fold_model(spark, spec, year_split, held):
+    start = [
+        {"yr": yr, "code": code, "unit_value": value and Decimal(value), "start_date": day(*since),
+         "end_date": until and day(*until), "inserted_at": dt.datetime(2018, 1, 1)}
+        for yr, code, value, since, until in sorted(held, key=repr)
+    ]
+    releases = [
+        (f"r{i:02d}", day(2020 if year_split and i % 2 else 2019, MONTHS[month]), values)
+        for i, (month, values) in enumerate(spec)
+    ]
+    history = storage.YearParts(spark.createDataFrame([tuple(r.values()) for r in start], schemas.HISTORY))
+    typed = spark.createDataFrame(typed_rows(releases), TYPED_SCHEMA)
+    for match in hist.MATCH_RULES:
+        model, refused = model_fold(releases, match, start)
+        merged = hist.merge_in_order(history, typed, match)
+        years = {d.year for _, d, values in releases if values}
+        expected = [r for r in model if r["yr"] in years]
+        assert texts(merged.rows.select(*schemas.HISTORY_COLUMNS).collect()) == texts(r.values() for r in expected)
+        assert sorted(merged.refused) == sorted(refused)
+
+
+def test_merged_rows_name_the_releases_that_made_and_closed_them(spark):
+    releases = releases_of([("Jan", "A"), ("Apr", "A"), ("Jul", "B")])
+    start = spark.createDataFrame(
+        [(2019, "00100", Decimal("9"), day(2019, 1), None, LOADED), (2018, "00100", Decimal("9"), day(2018, 1), None, LOADED)],
+        schemas.HISTORY,
+    ).filter("start_date < timestamp_ntz'2019-01-01' or code = 'none'")
+    merged = hist.merge_in_order(storage.YearParts(start), spark.createDataFrame(typed_rows(releases), TYPED_SCHEMA))
+    assert sorted((str(r.unit_value), r.added_by, r.closed_by) for r in merged.rows.collect()) == [
+        ("1.500000", "r00", "r02"), ("2.250000", "r02", None)
+    ]
+    assert merged.years == [2019]

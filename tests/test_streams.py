@@ -117,11 +117,33 @@ def test_retried_batch_applies_nothing_twice(spark, scratch_dir):
     process = stream_ingest._processor(spark, storage.cut_lineage(codes), start, job, "2024-01-01 00:00:00",
                                        hist.ANY_VERSION)
     process(batch, 0)
-    once = storage.read_history(spark, stream_ingest._last_snapshot(spark, job)).collect()
+    once = stream_ingest.current_history(spark, job, start).collect()
     process(batch, 0)
-    twice = storage.read_history(spark, stream_ingest._last_snapshot(spark, job)).collect()
+    twice = stream_ingest.current_history(spark, job, start).collect()
     assert sorted(once) == sorted(twice)
     assert len(once) == 2
+    assert len(storage.list_children(spark, f"{job}/attempts")) == 1
+
+
+def test_each_batch_writes_one_snapshot_and_its_rejects(spark, scratch_dir):
+    codes = spark.createDataFrame([("00100",)], "code string")
+    moment = dt.datetime(2020, 1, 1)
+    files = {
+        "rvu19a": _archive("2019 Schedule January", "SCHEDRVU19_JAN.csv", "1.50"),
+        "rvu19b": _archive("2019 Schedule January", "SCHEDRVU19_JAN.csv", "2"),  # would close a row on its own start
+        "rvu19c": b"no archive",
+        "rvu20a": _archive("2020 Schedule January", "SCHEDRVU20_JAN.csv", "3"),
+    }
+    rows = [(f"file:/landing/{name}.zip", moment, 1, content) for name, content in files.items()]
+    start = spark.createDataFrame([], schemas.HISTORY)
+    process = stream_ingest._processor(spark, codes, start, scratch_dir, "2024-01-01 00:00:00", hist.ANY_VERSION)
+    process(spark.createDataFrame(rows, schemas.RELEASE_ARCHIVES), 0)
+    [attempt] = storage.list_children(spark, f"{scratch_dir}/attempts")
+    assert storage.list_children(spark, f"{scratch_dir}/attempts/{attempt}/history") == ["_SUCCESS", "part=2019", "part=2020"]
+    found = {(r.release, r.reason) for r in stream_ingest.rejected_archives(spark, scratch_dir).collect()}
+    assert found == {("rvu19b", hist.OWN_START), ("rvu19c", "not a zip")}
+    values = [str(r.unit_value) for r in stream_ingest.current_history(spark, scratch_dir, start).orderBy("yr").collect()]
+    assert values == ["1.500000", "3.000000"]
 
 
 def test_a_missing_stream_source_is_an_error(spark, scratch_dir):
