@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feeledger.llm import (
     bpe,
+    collocations,
     embeddings,
     licenses,
     line_runs,
@@ -21,6 +22,7 @@ from feeledger.llm import (
     quality,
     simhash,
     token_files,
+    toxicity,
     url_templates,
 )
 from feeledger.plans.storage import run_folder
@@ -112,3 +114,19 @@ def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's host, path and verdict."""
     return url_templates.filter_urls(read(spark, data_dir, "pages"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, learned from four fifths of the labelled ones."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    model = toxicity.train_on_labels(docs, labels.where(~held_out))
+    return toxicity.score_toxicity(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+        F.when(F.col("toxicity") >= 0.5, 1).otherwise(0).alias("predicted"),
+    )
+
+
+def mined_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases whose words belong together most."""
+    return collocations.collocations(read(spark, data_dir, "documents"))
