@@ -26,12 +26,12 @@ NULL_TOKENS = ["NA", "N/A", "NULL", "null", "NaN", "nan"]
 FIRST_NUMBER = r"\d+(?:\.\d+)?"
 # A decimal number as written in a release file: optional sign, digits, optional fraction.
 DECIMAL_TEXT = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)$"
-# One CSV record: fields up to the end of the line. A quote opens a quoted field, which may
+# One CSV record, for Python's regular expressions: fields up to the end of the line. A quote opens a quoted field, which may
 # hold line breaks, only where a field starts; elsewhere it is text. Empty lines produce no
 # match, so they are dropped.
 CSV_RECORD = (
-    r'(?=[^\r\n])(?:"[^"]*+(?:""[^"]*+)*+"(?=[,\r\n]|\z)|[^,\r\n]*+)'
-    r'(?:,(?:"[^"]*+(?:""[^"]*+)*+"(?=[,\r\n]|\z)|[^,\r\n]*+))*+'
+    r'(?=[^\r\n])(?:"[^"]*+(?:""[^"]*+)*+"(?=[,\r\n]|\Z)|[^,\r\n]*+)'
+    r'(?:,(?:"[^"]*+(?:""[^"]*+)*+"(?=[,\r\n]|\Z)|[^,\r\n]*+))*+'
 )
 # One CSV field of a record, quoted or not; empty fields match as empty text.
 CSV_FIELD = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
@@ -124,11 +124,6 @@ def nullify_cell(cell: Column, null_tokens: list[str] = NULL_TOKENS) -> Column:
     ).otherwise(cell)
 
 
-def csv_records(text: Column) -> Column:
-    """Array of the CSV records of a text, in order, blank lines dropped."""
-    return F.regexp_extract_all(text, F.lit(CSV_RECORD), 0)
-
-
 def csv_cells(record: Column) -> Column:
     """Array of a record's fields, unquoted (doubled quotes undone), never trimmed."""
     raw = F.regexp_extract_all(record, F.lit(CSV_FIELD), 1)

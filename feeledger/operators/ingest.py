@@ -1,9 +1,9 @@
-"""From data-member text to release rows: records, title, effective date, header, cells.
+"""From data-member records to release rows: records, title, effective date, header, cells.
 
-Per-release facts (title, header, column positions, effective date) are read
-from the member's own record array before it is exploded, so attaching them to
-the data rows needs no join and no shuffle; a release with millions of rows
-is never funnelled through one partition.
+Records come in blocks, each with the member's first records. Per-release facts
+(title, header, column positions, effective date) are read from these before the
+block is exploded, so attaching them to the data rows needs no join and no shuffle;
+a release with millions of rows is never funnelled through one partition.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from feeledger.functions.text import (
     NULL_TOKENS,
     csv_cells,
-    csv_records,
     effective_date,
     is_decimal_text,
     month_from_member,
@@ -53,25 +52,24 @@ def pick_data_member(members: DataFrame, token: str = DATA_TOKEN, extension: str
 
 
 def parse_members(members: DataFrame) -> DataFrame:
-    """One row per data member with its records and the facts read from them.
+    """The blocks of each data member with the facts read from its first records.
 
     Input: :func:`read_data_members`; archives without a readable data member
     keep their row with ``problem`` set and null records. Output columns:
-    ``release, path, member, problem, records,
-    n_records, title, header, code_pos, mod_pos, value_pos, yr, month_title,
+    ``release, path, member, problem, first_row, records,
+    n_head, title, header, code_pos, mod_pos, value_pos, yr, month_title,
     month_member, effective_date, month_source``. Positions are 1-based and null
     when a header name is absent.
     """
     parsed = members.select(
-        "release", "path", "member", "problem", csv_records(F.col("text")).alias("records")
+        "release", "path", "member", "problem", "first_row", "records", "head", F.size("head").alias("n_head")
     )
-    parsed = parsed.withColumn("n_records", F.size("records"))
     parsed = parsed.withColumn(
-        "title", F.get(csv_cells(F.get("records", TITLE_ROW)), TITLE_CELL)
+        "title", F.get(csv_cells(F.get("head", TITLE_ROW)), TITLE_CELL)
     ).withColumn(
         "header",
-        F.when(F.col("n_records") > HEADER_ROW, csv_cells(F.get("records", HEADER_ROW))),
-    )
+        F.when(F.col("n_head") > HEADER_ROW, csv_cells(F.get("head", HEADER_ROW))),
+    ).drop("head")
     for name, label in (("code_pos", CODE_HEADER), ("mod_pos", MODIFIER_HEADER), ("value_pos", VALUE_HEADER)):
         parsed = parsed.withColumn(
             name, F.nullif(F.array_position("header", F.lit(label)), F.lit(0)).cast("int")
@@ -90,8 +88,13 @@ def parse_members(members: DataFrame) -> DataFrame:
     )
 
 
+def one_per_member(parsed: DataFrame) -> DataFrame:
+    """The first block of each parsed member: one row per archive, for facts about releases."""
+    return parsed.filter(F.col("first_row") == 0)
+
+
 def readable(parsed: DataFrame) -> DataFrame:
-    """Parsed members that have text (a readable data member)."""
+    """Blocks of archives that have a readable data member."""
     return parsed.filter(F.col("problem").isNull())
 
 
@@ -117,7 +120,7 @@ def release_problems(parsed: DataFrame) -> DataFrame:
         F.when(F.col("header").isNotNull() & F.col("mod_pos").isNull(), F.lit("missing MOD header")),
         F.when(F.col("header").isNotNull() & F.col("value_pos").isNull(), F.lit("missing RVU header")),
     )
-    return readable(parsed).select(
+    return readable(one_per_member(parsed)).select(
         "release", "path", "member", F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason")
     )
 
@@ -128,9 +131,9 @@ def grid_rows(parsed: DataFrame) -> DataFrame:
     Columns: ``release, member, row_no, cells``.
     """
     return readable(parsed).select(
-        "release", "member", F.posexplode("records").alias("row_no", "record")
+        "release", "member", "first_row", F.posexplode("records").alias("pos", "record")
     ).select(
-        "release", "member", F.col("row_no").cast("long").alias("row_no"),
+        "release", "member", (F.col("first_row") + F.col("pos")).alias("row_no"),
         csv_cells(F.col("record")).alias("cells"),
     )
 
@@ -140,7 +143,7 @@ def release_titles(parsed: DataFrame) -> DataFrame:
 
     A member without records has no first record and gives no row.
     """
-    return readable(parsed).filter(F.col("n_records") > 0).select("release", "member", "title")
+    return readable(one_per_member(parsed)).filter(F.col("n_head") > 0).select("release", "member", "title")
 
 
 def release_effective_dates(parsed: DataFrame) -> DataFrame:
@@ -148,7 +151,7 @@ def release_effective_dates(parsed: DataFrame) -> DataFrame:
 
     Columns: ``release, effective_date, month_source``.
     """
-    return parsed.filter(F.col("effective_date").isNotNull()).select(
+    return one_per_member(parsed).filter(F.col("effective_date").isNotNull()).select(
         "release", "effective_date", "month_source"
     )
 
@@ -165,10 +168,10 @@ def promote_header(parsed: DataFrame) -> DataFrame:
 def _rows_with(parsed: DataFrame, keep: list[str]) -> DataFrame:
     """Data rows (after the header record) carrying per-release columns ``keep``."""
     exploded = parsed.select(
-        "release", *keep, F.posexplode("records").alias("row_no", "record")
-    ).filter(F.col("row_no") > HEADER_ROW)
+        "release", *keep, "first_row", F.posexplode("records").alias("pos", "record")
+    ).withColumn("row_no", F.col("first_row") + F.col("pos")).filter(F.col("row_no") > HEADER_ROW)
     return exploded.select(
-        "release", *keep, F.col("row_no").cast("long").alias("row_no"),
+        "release", *keep, "row_no",
         csv_cells(F.col("record")).alias("cells"),
     )
 
@@ -263,7 +266,7 @@ def header_layout_by_release(parsed: DataFrame) -> DataFrame:
 
     Columns: ``release, header, width, value_columns, code_pos, mod_pos, value_pos``.
     """
-    return parsed.filter(F.col("header").isNotNull()).select(
+    return one_per_member(parsed).filter(F.col("header").isNotNull()).select(
         "release",
         "header",
         F.size("header").cast("int").alias("width"),

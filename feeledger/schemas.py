@@ -106,13 +106,15 @@ ARCHIVE_MEMBERS = _schema(
     ("readable", BooleanType()),
 )
 
-# Rows emitted by the data-member reader (one per archive).
+# Rows emitted by the data-member reader (one per block of records).
 DATA_MEMBERS = _schema(
     ("release", StringType()),
     ("path", StringType()),
     ("member_no", IntegerType()),
     ("member", StringType()),
-    ("text", StringType()),
+    ("first_row", LongType()),
+    ("head", ArrayType(StringType())),
+    ("records", ArrayType(StringType())),
     ("problem", StringType()),
 )
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feeledger import schemas
-from feeledger.functions.text import csv_cells, csv_records
+from feeledger.functions.text import csv_cells
 from feeledger.operators import ingest
 from feeledger.operators import staging as stg
 from feeledger.sources import archives as arc
@@ -174,11 +174,41 @@ def test_one_value_column_and_reordered_columns(spark):
 def test_a_quote_inside_an_unquoted_field_is_text(spark):
     # A made-up file with inch marks, a quoted line break and a blank line.
     text = '1,5" tube,a\r\n2,6" tube,b\r\n\r\n3,"x, ""y""\r\nz",c\r\n,,\r\n'
-    rows = spark.createDataFrame([(text,)], "text string").select(F.explode(csv_records(F.col("text"))).alias("record"))
+    [records] = arc.record_blocks(iter([text]), 100)
+    rows = spark.createDataFrame([(record,) for record in records], "record string").coalesce(1)
     cells = [row[0] for row in rows.select(csv_cells(F.col("record"))).collect()]
     assert cells == [["1", '5" tube', "a"], ["2", '6" tube', "b"], ["3", 'x, "y"\r\nz', "c"], ["", "", ""]]
 
 
+@pytest.mark.parametrize("size", [1, 2, 7, 40])
+def test_records_do_not_depend_on_how_a_text_is_cut(size):
+    # Made-up rows: quoted line breaks, doubled quotes, inch marks, and a quote that is never closed.
+    rows = ['1,"a\r\nb",2', '5" tube,x', '"q ""r"" s",""', ",,", '"x",7" y'] * 3
+    for text in ("\r\n".join(rows), "\n\n".join(rows) + "\n", "\n".join([*rows, '"open,1', "2,3"]), ""):
+        parts = [text[i : i + size] for i in range(0, len(text), size)]
+        found = [record for block in arc.record_blocks(iter(parts), size) for record in block]
+        assert found == arc.RECORD.findall(text)
+
+
+def test_long_members_come_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(arc, "BLOCK_CHARS", 500)
+    codes = [f"{n:05d}" for n in range(400)]
+    csv = RELEASE_CSV.replace("End of file,,,,", "\r\n".join(f"{code},,More,1.25,0" for code in codes))
+    members = arc.read_data_members(archives_df(spark, {"rvu19a.zip": make_zip([("SCHEDRVU19_JAN.csv", csv.encode("cp1252"))])}))
+    parsed = ingest.parse_members(members).cache()
+    assert parsed.count() > 10 and max(len(r.records) for r in parsed.collect()) < 60
+    assert ingest.release_titles(parsed).count() == ingest.header_layout_by_release(parsed).count() == 1
+    rows = ingest.select_by_header(parsed).orderBy("row_no").collect()
+    assert [r.row_no for r in rows] == list(range(10, 10 + len(rows)))
+    assert [r.code for r in rows][-400:] == codes and rows[-1].raw_value == "1.25"
+
+
+def test_a_member_without_records_has_no_title(spark):
+    parsed = ingest.parse_members(arc.read_data_members(archives_df(spark, {"rvu19a.zip": make_zip([("RVU.csv", b"\r\n")])})))
+    assert ingest.release_titles(parsed).isEmpty()
+    assert "too short: no header record" in [r.reason for r in ingest.release_problems(parsed).collect()]
+
+
 def test_unreadable_members_are_reported(spark):
     whole = make_zip([("SCHEDRVU19_JAN.csv", RELEASE_CSV.encode("cp1252") * 20)])
     buf = io.BytesIO()
