@@ -190,20 +190,33 @@ def release_sequence(rows: DataFrame) -> DataFrame:
 
 
 def _paired(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each code's value in every release after the first and in the one before it, and the release order.
+
+    Every row looks back and ahead among its code's rows, so these are shuffled once:
+    it pairs with the release before and, if the next release lacks the code, with that one.
+    """
     seq = release_sequence(rows)
     numbered = rows.join(seq, "release")
-    last = seq.agg(F.max("ord").alias("m")).scalar()
-    cur = numbered.filter(F.col("ord") >= 2).select(
-        F.col("ord"), "code", F.col("unit_value").alias("new_value")
-    )
-    prev = numbered.select(
-        (F.col("ord") + 1).alias("ord"), "code", F.col("unit_value").alias("old_value")
-    ).filter(F.col("ord") <= last)
-    pairs = cur.join(prev, ["ord", "code"], "full")
+    by_code = Window.partitionBy("code").orderBy("ord")
+    around = numbered.select(
+        "ord", "code", "unit_value",
+        F.lag(F.struct("ord", "unit_value")).over(by_code).alias("_last"), F.lead("ord").over(by_code).alias("_next"),
+    )
+    before = F.when(F.col("_last.ord") == F.col("ord") - 1, F.col("_last.unit_value"))
+    dropped = F.coalesce(F.col("_next") > F.col("ord") + 1, F.lit(True))
+    none = F.lit(None).cast(VALUE_DECIMAL)
+
+    def pair(order: Column, old: Column, new: Column) -> Column:
+        return F.struct(order.alias("ord"), old.alias("old_value"), new.alias("new_value"))
+
+    pairs = F.array(
+        pair(F.col("ord"), before, F.col("unit_value")),
+        F.when(dropped, pair(F.col("ord") + 1, F.col("unit_value"), none)),
+    )
     names = seq.select("ord", "release").join(
         seq.select((F.col("ord") + 1).alias("ord"), F.col("release").alias("previous")), "ord"
     )
-    return pairs.join(names, "ord"), seq
+    return around.select("code", F.explode(pairs).alias("pair")).select("code", "pair.*").join(names, "ord"), seq
 
 
 def release_diff(release_rows: DataFrame) -> DataFrame:
