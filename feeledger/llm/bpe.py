@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from feeledger.llm import text_arrays as ta
 from feeledger.llm.chunks import chunk_cuts
 
-#: Distinct short pieces whose ids a Python worker remembers; when full, it starts afresh.
+#: Distinct short pieces whose ids a Python worker remembers; when full, it forgets those seen least.
 REMEMBERED_PIECES = 400_000
 #: Pieces encoded in one call; the tokenizer returns about a kilobyte for each.
 LEARNED_AT_ONCE = 4096
@@ -64,11 +64,16 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.forget()
-
-    def forget(self) -> None:
         self.pieces = pa.array([], pa.large_binary())
         self.ids = pa.array([], pa.large_binary())
+        self.seen = np.zeros(0, np.int64)
+
+    def forget(self, room: int) -> None:
+        """Make room for new pieces; those that were in most texts lately stay, half of all at most."""
+        most = max(min(len(self.seen) // 2, REMEMBERED_PIECES - room), 0)
+        common = np.flatnonzero(self.seen > 1)
+        kept = np.sort(common[np.argsort(-self.seen[common], kind="stable")[:most]])
+        self.pieces, self.ids, self.seen = self.pieces.take(kept), self.ids.take(kept), self.seen[kept] // 2
 
     def _learn(self, pieces: pa.Array) -> None:
         ids, lengths = [], [np.zeros(1, np.int64)]
@@ -80,6 +85,7 @@ class PieceEncoder:
         flat, ends = np.concatenate(ids), np.cumsum(np.concatenate(lengths))
         self.pieces = pa.concat_arrays([self.pieces, pieces])
         self.ids = pa.concat_arrays([self.ids, ta.pieces(flat.view(np.uint8), ends * 4)])
+        self.seen = np.concatenate((self.seen, np.zeros(len(pieces), np.int64)))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts between ``offsets``, end to end, and the offsets between texts."""
@@ -87,12 +93,18 @@ class PieceEncoder:
         starts[offsets[:-1][offsets[:-1] < len(data)]] = True
         cuts = np.append(np.flatnonzero(starts), len(data))
         coded = ta.pieces(data, cuts).dictionary_encode()
-        if len(self.pieces) + len(coded.dictionary) > REMEMBERED_PIECES:
-            self.forget()
-        missing = pc.index_in(coded.dictionary, value_set=self.pieces).is_null()
-        if pc.any(missing).as_py():
-            self._learn(coded.dictionary.filter(missing))
         places = pc.index_in(coded.dictionary, value_set=self.pieces)
+        if places.null_count:
+            if len(self.pieces) + places.null_count > REMEMBERED_PIECES:
+                self.forget(places.null_count)
+                places = pc.index_in(coded.dictionary, value_set=self.pieces)
+            # New pieces are put behind the known ones, in their order.
+            new, known = places.is_null().to_numpy(zero_copy_only=False), len(self.pieces)
+            self._learn(coded.dictionary.filter(pa.array(new)))
+            found = places.fill_null(0).to_numpy().copy()
+            found[new] = known + np.arange(new.sum())
+            places = pa.array(found)
+        self.seen[places.to_numpy()] += 1
         ids = places.take(coded.indices)
         ids = self.ids.take(ids)
         if not len(ids):
