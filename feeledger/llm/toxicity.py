@@ -122,14 +122,22 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.evidence(texts) @ self.weights, -30, 30)))
 
 
-def _toxic_words(texts: list[set[bytes]], toxic: np.ndarray) -> set[bytes]:
+def _toxic_words(texts: list[list[bytes]], toxic: np.ndarray) -> set[bytes]:
     """Words with a start, or being one, that toxic texts have much more often than ordinary ones."""
-    counts = [Counter(), Counter()]
-    starts = lambda word: {word[:n] for n in START_LETTERS if n < len(word)} | {word}
+    def starts(word: bytes) -> set[bytes]:
+        return {word[:n] for n in START_LETTERS if n < len(word)} | {word}
+
+    counts = Counter()
+    for words, label in zip(texts, toxic):
+        if label:
+            counts.update(set().union(*map(starts, words)))
+    counts = {start: n for start, n in counts.items() if n >= LEAST_TEXTS}
+    ordinary = Counter()  # of these starts only: ordinary texts have very many others
     for words, label in zip(texts, toxic):
-        counts[label].update(set().union(*map(starts, words)))
+        if not label:
+            ordinary.update({start for word in words for start in starts(word) if start in counts})
     share = (len(toxic) - toxic.sum() + 1) / (toxic.sum() + 1)
-    telling = {s for s, n in counts[1].items() if n >= LEAST_TEXTS and (n + 0.5) / (counts[0][s] + 0.5) * share >= LEAST_ODDS}
+    telling = {start for start, n in counts.items() if (n + 0.5) / (ordinary[start] + 0.5) * share >= LEAST_ODDS}
     return {word for words, label in zip(texts, toxic) if label for word in words if starts(word) & telling}
 
 
@@ -153,7 +161,7 @@ def train(texts: list[str], toxic: list[int], importance: list[float]) -> Toxici
     column = pa.array(texts, pa.large_string())
     words, numbers, first = _distinct_words(column)
     by_text = [numbers[a:b] for a, b in zip(first, first[1:])]
-    special = _toxic_words([{words[i] for i in set(found.tolist())} for found in by_text], labels)
+    special = _toxic_words([[words[i] for i in np.unique(found)] for found in by_text], labels)
     if not special or labels.all():
         return None
     is_special = np.array([word in special for word in words])
