@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
@@ -183,3 +184,69 @@ def test_templates_with_blocked_pages_are_rejected(spark):
     found = url_templates.filter_urls(spark.createDataFrame(rows, "page_id long, url string"), rules)
     verdicts = {(row.template, row.verdict) for row in found.where("rule is null").collect()}
     assert verdicts == {("/spam/*", "block"), ("/news/*", "allow")}
+
+
+def test_branches_deep_in_a_path_are_told_apart(spark):
+    rules = [("shop.com", "/u/x/spam/1", "block"), ("shop.com", "/u/x/news/1", "allow")]
+    rows = [(kind * 1000 + i, f"http://shop.com/u/x/{name}/{i}") for kind, name in enumerate(["spam", "news"]) for i in range(100, 300)]
+    found = url_templates.filter_urls(spark.createDataFrame(rows, "page_id long, url string"), rules)
+    verdicts = {(row.template, row.verdict) for row in found.where("rule is null").collect()}
+    assert verdicts == {("/u/x/spam/*", "block"), ("/u/x/news/*", "allow")}
+
+
+def test_small_blocked_branches_count_together(spark):
+    rules = [("shop.com", f"/{name}/{i}/1", "block" if name == "bad" else "allow") for name in ("bad", "good") for i in "abcdefghijklmnop"]
+    urls = [f"http://shop.com/{name}/{i}/{n}" for name in ("bad", "good") for i in "abcdefghijklmnop" for n in (1, 20, 30, 40, 50)]
+    found = url_templates.filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules)
+    verdicts = {(row.path.split("/")[1], row.template, row.verdict) for row in found.where("rule is null").collect()}
+    assert verdicts == {("bad", "/bad/a#16/*", "block"), ("good", "/good/a#16/*", "allow")}
+
+
+def plain_templates(pages):
+    """Template and purity of each (host, segments), from pages given as (host, segments, labelled, blocked)."""
+    ut, found = url_templates, {}
+
+    def smooth(rows, share):
+        return (sum(r[3] for r in rows) + ut.PRIOR_PAGES * share) / (sum(r[2] for r in rows) + ut.PRIOR_PAGES)
+
+    def split(rows, level, node, beside):
+        values = {}
+        for row in rows:
+            values.setdefault(row[1][level] if level < len(row[1]) else "/", []).append(row)
+        inner = {v: r for v, r in values.items() if v != "/"}
+        varies = len(inner) > ut.MAX_VALUES and sum(map(len, inner.values())) < ut.PAGES_PER_VALUE * len(inner)
+        groups = {}
+        for value, own in values.items():
+            share = smooth(own, smooth([r for r in rows if r not in own], beside))
+            step = (math.asin(share**0.5) - math.asin(smooth(rows, beside) ** 0.5)) // ut.MERGE_STEP
+            key = "/" if value == "/" else "*" if varies else step if any(r[2] for r in own) else f"={value}"
+            groups.setdefault(key, []).append(value)
+        for key, names in groups.items():
+            own = [r for name in names for r in values[name]]
+            outside = smooth([r for r in rows if r not in own], beside)
+            name = {"/": "", "*": "/*"}.get(key, f"/{min(names)}" + (f"#{len(names)}" if len(names) > 1 else ""))
+            if key == "/" or len({r[1] for r in own}) == 1 or not any(r[2] for r in own):
+                purity = smooth(own, outside) if any(r[2] for r in own) else None
+                found.update({r[:2]: ("/".join([node + name, *r[1][level + 1 :]]), purity) for r in own})
+            else:
+                split(own, level + 1, node + name, outside)
+
+    for host in {row[0] for row in pages}:
+        split([r for r in pages if r[0] == host], 0, "", smooth([r for r in pages if r[0] != host], 0.5))
+    return found
+
+
+def test_templates_equal_a_plain_walk(spark):
+    rng = random.Random(8)
+    rules = [("a.com", "/x/", "block"), ("com", "/y/x", "allow"), ("b.com", "/y/", "block"), ("com", "/x/y/z/", "allow"), ("a.com", "/z/x/w", "block")]
+    paths = ["/".join(["", *(rng.choice(["x", "y", "z", "w", "", *"klmnopqr"][: rng.choice([3, 4, 13])]) for _ in range(rng.randint(0, 6)))]) for _ in range(500)]
+    rows = [(i, f"http://{rng.choice('abc')}.com{path}") for i, path in enumerate(paths)]
+    found = url_templates.filter_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).collect()
+    # The number makes each page's tuple differ from those of like pages.
+    pages = [(row.host, tuple(row.path[1:].split("/")), int(row.rule is not None), int(bool(row.rule) and row.verdict == "block"), row.page_id) for row in found]
+    expected = plain_templates(pages)
+    assert len(found) == 500 and any(row.purity and row.template.count("/") > 3 for row in found)
+    for row in found:
+        template, purity = expected[row.host, tuple(row.path[1:].split("/"))]
+        assert row.template == template and row.purity == (purity and pytest.approx(purity))
+        assert row.rule or row.verdict == ("block" if (purity or 0) >= url_templates.MIN_PURITY else "allow")
