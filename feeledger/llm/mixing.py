@@ -57,14 +57,11 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, expone
     rates = source_rates(docs, weights, exponent).where("rate > 0")
     steps = cut_lineage(rates.select(F.col("source").alias("of_source"), poisson_steps("rate").alias("steps")))
     chance = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
-    copies = F.size(F.filter("steps", lambda step: step <= F.col("chance")))
-    drawn = (
-        docs.withColumn("chance", chance)
-        .join(broadcast_if_small(steps), F.col("source").eqNullSafe(F.col("of_source")))
-        .withColumn("copies", copies)
-        .where("copies > 0")
-    )
-    columns = [c for c in docs.columns if c != "copy"]
-    copied = drawn.select(*columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    order = F.xxhash64("doc_id", "copy", F.lit(seed + 1))
-    return copied.withColumn("order", order).repartition("order").sortWithinPartitions("order").drop("order")
+    # The rows travel as one column, so their own column names meet no others.
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != "copy"]).alias("row"), chance.alias("chance"))
+    drawn = rows.join(broadcast_if_small(steps), F.col("row.source").eqNullSafe(F.col("of_source")))
+    drawn = drawn.select("row", F.size(F.filter("steps", lambda step: step <= F.col("chance"))).alias("copies")).where("copies > 0")
+    copied = drawn.select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    order = F.xxhash64("row.doc_id", "copy", F.lit(seed + 1))
+    mixed = copied.withColumn("order", order).repartition("order").sortWithinPartitions("order")
+    return mixed.select("row.*", "copy")

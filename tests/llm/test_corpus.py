@@ -84,14 +84,15 @@ def test_short_passages_are_cut_to_their_ends(spark):
     assert {row.doc_id: row.text for row in found} == {100 + i: f"{words(600 + i, 50)} () {words(700 + i, 50)}" for i in kept}
 
 
-def test_repeated_lines_equal_a_plain_search(spark):
-    rng = random.Random(4)
-    pool = ["", " ", "}", "short", *(words(i, 6) for i in range(12))]
+@pytest.mark.parametrize("seed", [4, 5])
+def test_repeated_lines_equal_a_plain_search(spark, seed):
+    rng = random.Random(seed)
+    pool = ["", " ", "}", "short", "nine char", "else:", *(words(i, 6) for i in range(12 if seed == 4 else 1))]
     texts = {i: "\n".join(rng.choices(pool, k=rng.randint(0, 14))) for i in range(40)}
     docs = spark.createDataFrame([*((i, t, None, "own") for i, t in texts.items()), (99, None, None, None)], DOCS)
     lines = {i: t.split("\n") for i, t in texts.items()}
-    deleted, span = {i: set() for i in texts}, 1
-    while span < 16:
+    deleted = {i: set() for i in texts}
+    for span in range(1, 16):
         seen = set()
         for i in sorted(lines):
             for at in range(len(lines[i]) - span + 1):
@@ -99,12 +100,27 @@ def test_repeated_lines_equal_a_plain_search(spark):
                 if window in seen and sum(len(line.strip(" ")) for line in window) >= line_runs.MIN_CHARS:
                     deleted[i].update(range(at, at + span))
                 seen.add(window)
-        span *= 2
     expected = {i: "\n".join(x for at, x in enumerate(lines[i]) if at not in deleted[i]) for i in texts} | {99: None}
     assert {row.doc_id: row.text for row in line_runs.remove_repeated_lines(docs).collect()} == expected
     assert line_runs.remove_repeated_lines(docs.limit(0)).isEmpty()
 
 
+def test_run_of_short_lines_counts_as_a_whole(spark):
+    run = "first one\nsecond on\nthird one"
+    docs = spark.createDataFrame([(1, f"a\n{run}\nb", None, None), (2, f"c\n{run}\nd", None, None)], DOCS)
+    found = {row.doc_id: (row.text, [tuple(r) for r in row.removed or []]) for row in line_runs.remove_repeated_lines(docs).collect()}
+    assert found == {1: (f"a\n{run}\nb", []), 2: ("c\nd", [(1, 4)])}
+
+
+def test_columns_with_clashing_names_stay(spark):
+    names = ["lines", "doc", "of", "row", "order", "steps", "chance", "copies", "of_source", "body", "line"]
+    docs = spark.createDataFrame([(i, words(1, 9), "own", *names) for i in (1, 2)], ["doc_id", "text", "source", *names])
+    for found in (line_runs.remove_repeated_lines(docs), mixing.mix_sources(docs, {"own": 1})):
+        assert found.columns[:-1] == docs.columns
+        assert {tuple(row[name] for name in names) for row in found.collect()} <= {tuple(names)}
+    assert line_runs.remove_repeated_lines(docs).count() == 2
+
+
 def test_mixing_reaches_its_weights(spark):
     rows = [(i, words(i, 20), "big" if i % 4 else "small", None) for i in range(4000)] + [(9000, None, None, None)]
     docs = spark.createDataFrame(rows, DOCS)
