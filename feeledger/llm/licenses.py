@@ -2,18 +2,18 @@
 
 All pairs of neighbouring words of all texts are joined, by hash, to the places where the
 notices' own word pairs stand. A notice inside a text gives many hits of equal distance
-between the two places: a diagonal. Diagonals with enough hits are then compared with the
-notice word by word.
+between the two places: a diagonal. Words added or left out move the rest of the notice to a
+neighbouring diagonal, so neighbours vote together. Where the votes suffice, the text is
+aligned with the notice word by word, in order.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feeledger.llm import text_arrays as ta
@@ -25,25 +25,54 @@ PHRASES = [
     ("cc-by", "cc by"),
     ("mit", "mit license"),
 ]
-#: Longer notices, found also when some of their words differ.
+#: Names that follow "SPDX-License-Identifier:", whatever the version after them.
+SPDX_NAMES = {
+    "agpl": "agpl", "apache": "apache", "bsd": "bsd", "cc0": "public-domain", "epl": "epl", "gpl": "gpl",
+    "isc": "isc", "lgpl": "lgpl", "mit": "mit", "mpl": "mpl", "unlicense": "public-domain",
+}
+#: Licences whose notices differ in little but their name.
+GNU_LICENSES = {
+    "agpl": "gnu affero general public license",
+    "gpl": "gnu general public license",
+    "lgpl": "gnu lesser general public license",
+}
+#: Short forms and sentences of notices. The long ones are found also when some words differ.
 NOTICES = [
+    ("agpl", "gnu agpl"),
+    ("agpl", "gnu affero general public license"),
     ("all-rights-reserved", "all rights reserved"),
     ("apache", "licensed under the apache license version 2 0"),
+    ("apache", "you may not use this file except in compliance with the license you may obtain a copy of the license at http www apache org licenses license 2 0"),
+    ("bsd", "bsd license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
     ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
-    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
+    ("cc-by-nc", "cc by nc"),
+    ("cc-by-sa", "cc by sa"),
+    ("epl", "eclipse public license"),
+    ("gpl", "gnu gpl"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("lgpl", "gnu lgpl"),
+    ("lgpl", "gnu lesser general public license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("mit", "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement"),
+    ("mpl", "mozilla public license"),
     ("mpl", "this source code form is subject to the terms of the mozilla public license"),
     ("public-domain", "this is free and unencumbered software released into the public domain"),
-]
-#: Places of a notice whose words agree to this share bear its label.
-MIN_SHARE = 0.8
-#: Diagonals so few words apart belong to one place: words were inserted or left out.
-SLACK = 3
+    *(
+        (label, f"this {work} is free software you can redistribute it and or modify it under the terms of the {name} as published by the free software foundation")
+        for label, name in GNU_LICENSES.items()
+        for work in ("program", "library")
+    ),
+    *((label, f"spdx license identifier {name}") for name, label in SPDX_NAMES.items()),
+]
+#: Notices of so many words may differ from a text in one word of EDIT_EVERY; shorter ones may not.
+LONG_WORDS = 11
+EDIT_EVERY = 5
 
 TEMPLATES = [text.split() for _, text in PHRASES + NOTICES]
 LABELS = [label for label, _ in PHRASES + NOTICES]
+#: Words of each template that may be added, left out or replaced.
+EDITS = [len(words) // EDIT_EVERY if len(words) >= LONG_WORDS else 0 for words in TEMPLATES]
 
 RESULT = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
 
@@ -64,11 +93,16 @@ def pair_hashes(words: ta.Words) -> np.ndarray:
     return own[:-1] * np.uint64(0xD6E8FEB86659FD93) + own[1:]
 
 
-def _template_pairs() -> list[tuple[int, int, int]]:
+def _template_pairs() -> list[tuple[int, int, int, int]]:
+    """Hash, template, place in it, and the votes a text needs: each edit breaks two pairs at most."""
     words = ta.split_words(pa.array([" ".join(t) for t in TEMPLATES]), ta.LETTERS_AND_DIGITS)
     hashes = pair_hashes(words).view(np.int64).tolist()
     spans = zip(words.first.tolist(), words.first[1:].tolist())
-    return [(hashes[at], number, at - start) for number, (start, end) in enumerate(spans) for at in range(start, end - 1)]
+    return [
+        (hashes[at], number, at - start, end - start - 1 - 2 * EDITS[number])
+        for number, (start, end) in enumerate(spans)
+        for at in range(start, end - 1)
+    ]
 
 
 def _hash_words(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -85,36 +119,54 @@ def _hash_words(batch: pa.RecordBatch) -> pa.RecordBatch:
 def vote(docs: DataFrame) -> DataFrame:
     """Diagonals with hits enough to look at: ``doc_id``, ``template``, ``diagonal``.
 
-    A diagonal is the place in the text where the template would begin. A phrase of two
-    words needs its one pair, anything longer two on the same diagonal.
+    A diagonal is the place in the text where the template would begin. Its votes and those of
+    neighbours that edits may lead to add up; no notice within its edits has too few.
     """
     spark = docs.sparkSession
-    templates = spark.createDataFrame(_template_pairs(), "pair long, template int, at int")  # a few hundred rows
+    templates = spark.createDataFrame(_template_pairs(), "pair long, template int, at int, needed int")  # a few hundred rows
     pairs = docs.mapInArrow(ta.by_slice("text", _hash_words), "doc_id long, pairs array<long>")
     hits = pairs.select("doc_id", F.posexplode("pairs").alias("place", "pair")).join(F.broadcast(templates), "pair")
-    diagonals = hits.groupBy("doc_id", "template", (F.col("place") - F.col("at")).alias("diagonal")).agg(F.count("*").alias("votes"))
-    short = [number for number, words in enumerate(TEMPLATES) if len(words) == 2]
-    return diagonals.where((F.col("votes") > 1) | F.col("template").isin(short)).drop("votes")
+    diagonals = hits.groupBy("doc_id", "template", "needed", (F.col("place") - F.col("at")).alias("diagonal")).agg(F.count("*").alias("votes"))
+    near = Window.partitionBy("doc_id", "template").orderBy("diagonal").rangeBetween(-max(EDITS), max(EDITS))
+    return diagonals.withColumn("votes", F.sum("votes").over(near)).where("votes >= needed").drop("votes", "needed")
 
 
-def _share(template: list[str], span: list[str]) -> float:
-    """The share of the template's words that the span has too."""
-    return sum((Counter(template) & Counter(span)).values()) / len(template)
+def _align(template: list[str], words: list[str]) -> tuple[int, int, int]:
+    """The fewest edits between the template and any stretch of ``words``, and that stretch's bounds."""
+    best = [(0, start) for start in range(len(words) + 1)]
+    for wanted in template:
+        row = [(best[0][0] + 1, best[0][1])]
+        for at, word in enumerate(words):
+            (same, start), (fewer, left), (more, right) = best[at], best[at + 1], row[at]
+            row.append(min((same + (word != wanted), start), (fewer + 1, left), (more + 1, right)))
+        best = row
+    return min((edits, start, end) for end, (edits, start) in enumerate(best))
 
 
 def _places(diagonals: dict[int, list[int]], words: list[str]) -> list[tuple[int, int, float]]:
-    """Verified places: template, first word, share of agreeing words."""
-    found = []
+    """Verified places: template, first word, share of the template that needs no edit.
+
+    Long notices resemble each other, so where several fit the same words the best one counts.
+    """
+    found, long = [], []
     for number, starts in diagonals.items():
-        template, last = TEMPLATES[number], None
+        template, edits, reached = TEMPLATES[number], EDITS[number], -1
         for start in sorted(set(starts)):
-            if number < len(PHRASES):
+            if not edits:
                 if start >= 0 and words[start : start + len(template)] == template:
                     found.append((number, start, 1.0))
-            elif last is None or start > last + SLACK:
-                last, start = start, max(start, 0)
-                found.append((number, start, _share(template, words[start : start + len(template) + SLACK])))
-    return [place for place in found if place[2] >= MIN_SHARE]
+            elif start >= reached:
+                first = max(start - edits, 0)
+                needed, begin, end = _align(template, words[first : max(start, 0) + len(template) + edits])
+                if needed <= edits:
+                    reached = first + end
+                    long.append((needed / len(template), number, first + begin, reached))
+    taken = np.zeros(len(words), bool)
+    for differing, number, start, end in sorted(long):
+        if not taken[start:end].any():
+            taken[start:end] = True
+            found.append((number, start, 1 - differing))
+    return found
 
 
 def _verify(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -146,7 +198,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     ``n_base`` counts the places of the exact phrases, from ``first_word`` to
     ``last_word`` (null without any); ``base_labels`` names them. ``labels`` adds the
-    notices found in whole or nearly so, and ``score`` is the best agreement, from 0 to 1.
+    notices found in whole or, if long, nearly so; ``score`` is the best agreement, from 0 to 1.
     Labels are sorted and joined by commas. Null and empty texts have no words and no
     labels. Rows that share a ``doc_id`` are each judged by their own text.
     """

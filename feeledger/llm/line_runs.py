@@ -102,7 +102,7 @@ def repeated_windows(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
         following = suffixes.select(
             F.col("doc_id").alias("doc"), F.col("body").alias("of"), (F.col("line") - span).alias("at"),
             F.col("rank").alias("right"), F.col("chars").alias("more"),
-        )
+        )
         doubled = suffixes.join(following, _is_at(F.col("line")))
         suffixes = rank_suffixes(doubled.select(*PLACE, F.col("rank").alias("left"), "right", (F.col("chars") + F.col("more")).alias("chars")))
         span *= 2

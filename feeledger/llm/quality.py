@@ -36,7 +36,7 @@ CURRENT_POLICY = 2
 MEASURES = [
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
     "n_lines", "n_letter_words", "n_capitals", "n_ascii_letters",
-]
+]
 
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 CAPITALS = ta.byte_class((0x41, 0x5A))

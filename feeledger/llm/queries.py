@@ -40,8 +40,11 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def encoding_digests(docs: DataFrame) -> DataFrame:
-    """Encode and decode each whole text; return digests of the ids and of the decoded text."""
+def encoding_digests(docs: DataFrame, *more: str) -> DataFrame:
+    """Encode and decode each whole text; return digests of the ids and of the decoded text.
+
+    ``more`` names further columns to return, such as ``token_ids``.
+    """
     path = tokenizer_file()
     encoded = bpe.encode_texts(docs.select("doc_id", "text"), path)
     ids = F.concat_ws(",", F.col("token_ids").cast("array<string>"))
@@ -50,6 +53,7 @@ def encoding_digests(docs: DataFrame) -> DataFrame:
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        *more,
     )
 
 

@@ -99,7 +99,7 @@ def _branches(tree: DataFrame, level: int) -> DataFrame:
         "host", "node", "alike", name.alias("branch"), others.alias("beside"),
         F.when(F.col("labelled") > 0, smoothed("blocked", "labelled", others)).alias("purity"),
         ((F.col("named") == END) | (F.col("paths") == 1) | (F.col("labelled") == 0)).alias("ends"),
-    )
+    )
     return values.select("host", "node", "value", "alike").join(broadcast_if_small(cut_lineage(merged)), ["host", "node", "alike"]).drop("alike")
 
 

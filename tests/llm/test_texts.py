@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -100,6 +101,48 @@ def test_licences(spark):
     assert (found[last].n_base, found[last].labels) == (0, "mit") and found[last].score >= 0.8
 
 
+def test_licence_notices_are_told_apart(spark):
+    lesser = next(text for label, text in licenses.NOTICES if label == "lgpl" and len(text) > 50)
+    texts = {
+        "GNU Lesser General Public License": "lgpl",
+        "under the GNU GPL version 3": "gpl",
+        "# SPDX-License-Identifier: Apache-2.0": "apache",
+        "SPDX-License-Identifier: LGPL-2.1-only": "lgpl",
+        "under the licensed license apache version 2 0": "",
+        f"so {lesser.replace('library', 'program')} and more": "lgpl",
+        " ".join(sorted(lesser.split())): "",
+        "": "",
+    }
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {row.doc_id: row.labels for row in found} == dict(enumerate(texts.values()))
+
+
+def test_notices_with_changed_words_equal_a_plain_search(spark):
+    rng = random.Random(3)
+    texts = []
+    for _ in range(60):
+        words = rng.choice(licenses.TEMPLATES).copy()
+        for _ in range(rng.randint(0, 8)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randint(0, 1)] = rng.choice([[], ["other"], ["the"]])
+            words = words or ["none"]
+        texts.append(" ".join(["before", *words, "after"]))
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for row in found:
+        fits = {}
+        for template, label, edits in zip(licenses.TEMPLATES, licenses.LABELS, licenses.EDITS):
+            # Edit distance to the best stretch of the text, by the textbook table.
+            costs = [0] * (len(texts[row.doc_id].split()) + 1)
+            for wanted in template:
+                last, costs[0] = costs[0], costs[0] + 1
+                for at, word in enumerate(texts[row.doc_id].split(), 1):
+                    last, costs[at] = costs[at], min(last + (word != wanted), costs[at] + 1, costs[at - 1] + 1)
+            if min(costs) <= edits:
+                fits[label] = max(fits.get(label, 0), 1 - min(costs) / len(template))
+        assert set(filter(None, row.labels.split(","))) <= set(fits)
+        assert row.score == pytest.approx(max(fits.values(), default=0))
+
+
 def test_empty_tables(spark):
     none = table(spark).limit(0)
     assert bpe.encode_texts(none, queries.tokenizer_file()).isEmpty()
