@@ -16,7 +16,10 @@ from feeledger.plans.storage import run_folder
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the current quality policy."""
-    return queries.judge_quality(docs).where("kept").select(*docs.columns)
+    # Plain numbers as names, so that no column meets a measurement of the same name.
+    names = {name: "text" if name == "text" else f"column_{place}" for place, name in enumerate(docs.columns)}
+    judged = queries.judge_quality(docs.toDF(*names.values())).where("kept")
+    return judged.select(*[F.col(new).alias(name) for name, new in names.items()])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,8 +38,8 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Digests of each document's token ids and of the text they decode to."""
-    return queries.encoding_digests(docs)
+    """Each document's token ids, with digests of them and of the text they decode to."""
+    return queries.encoding_digests(docs, "token_ids")
 
 
 STAGES = [
