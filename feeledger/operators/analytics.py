@@ -328,14 +328,11 @@ def release_billed_coverage(release_rows: DataFrame, billed: DataFrame) -> DataF
     )
 
 
-def unpriced_billed_codes(billed: DataFrame, release_rows: DataFrame, in_units: DataFrame) -> DataFrame:
+def unpriced_billed_codes(release_rows: DataFrame, in_units: DataFrame) -> DataFrame:
     """Billed codes no release lists without modifier, with their lines under the units."""
     listed = release_rows.filter(F.col("code").isNotNull()).select("code").distinct()
-    never = billed.join(listed, "code", "left_anti")
     lines = in_units.filter(F.col("code").isNotNull()).groupBy("code").agg(F.count(F.lit(1)).alias("lines"))
-    return never.join(lines, "code", "left").select(
-        "code", F.coalesce("lines", F.lit(0)).cast("long").alias("lines")
-    )
+    return lines.join(listed, "code", "left_anti")
 
 
 def approx_value_quantiles(release_rows: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -522,7 +522,7 @@ def unpriced_billed_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed codes no release lists without modifier."""
     p = _pipeline(spark, data_dir)
     in_units = chg.charges_in_units(p.src.charges, p.src.units)
-    return ana.unpriced_billed_codes(p.billed_codes, p.release_rows, in_units)
+    return ana.unpriced_billed_codes(p.release_rows, in_units)
 
 
 def release_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
