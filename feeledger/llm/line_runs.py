@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feeledger.plans.storage import cut_lineage
+from feeledger.plans.storage import cut_lineage, store_rows
 
 #: A repeated run of lines counts if it has so many characters, blanks at line ends aside.
 MIN_CHARS = 20
@@ -41,7 +41,8 @@ def rank_suffixes(suffixes: DataFrame) -> DataFrame:
     place = F.struct(*PLACE)
     intervals = suffixes.groupBy("left", "right").agg(F.count("*").alias("n"), F.min(place).alias("first"))
     ranked = intervals.where("n > 1").drop("n").orderBy("left", "right").withColumn("rank", F.monotonically_increasing_id())
-    return cut_lineage(suffixes.join(cut_lineage(ranked), ["left", "right"]).select(*PLACE, "chars", "rank", "first"))
+    ranks = suffixes.join(cut_lineage(ranked), ["left", "right"]).select(*PLACE, "chars", "rank", "first")
+    return store_rows(ranks, "line-ranks")
 
 
 def shortest_windows(lines: DataFrame, min_chars: int) -> DataFrame:

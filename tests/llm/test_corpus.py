@@ -112,6 +112,17 @@ def test_run_of_short_lines_counts_as_a_whole(spark):
     assert found == {1: (f"a\n{run}\nb", []), 2: ("c\nd", [(1, 4)])}
 
 
+def test_ranking_long_copies_keeps_plans_small(spark):
+    text = "\n".join(words(i, 5) for i in range(40))
+    suffixes = line_runs.text_lines(spark.createDataFrame([(i, text, None, None) for i in (1, 2)], DOCS))
+    for span in (1, 2, 4, 8):
+        suffixes = line_runs.rank_suffixes(suffixes.select(*line_runs.PLACE, "left", "right", "chars"))
+        following = suffixes.select("doc_id", "body", (F.col("line") - span).alias("line"), F.col("rank").alias("right"))
+        suffixes = suffixes.withColumnRenamed("rank", "left").join(following, line_runs.PLACE)
+    assert suffixes.count() == 2 * (40 - 15)
+    assert suffixes._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 64
+
+
 def test_columns_with_clashing_names_stay(spark):
     names = ["lines", "doc", "of", "row", "order", "steps", "chance", "copies", "of_source", "body", "line"]
     docs = spark.createDataFrame([(i, words(1, 9), "own", *names) for i in (1, 2)], ["doc_id", "text", "source", *names])
