@@ -215,9 +215,9 @@ def decode_texts(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """
     others = [c for c in encoded.columns if c != "decoded"]
 
-    def run(batches):
-        for batch in batches:
-            texts = decode_ids(batch.column("token_ids"), vocabulary_bytes(tokenizer_file)).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.select(others).columns, texts], [*others, "decoded"])
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts = decode_ids(batch.column("token_ids"), vocabulary_bytes(tokenizer_file)).cast(pa.string())
+        return pa.RecordBatch.from_arrays([*batch.select(others).columns, texts], [*others, "decoded"])
 
-    return encoded.select(*others).mapInArrow(run, encoded.select(*others).schema.add("decoded", "string"))
+    schema = encoded.select(*others).schema.add("decoded", "string")
+    return encoded.select(*others).mapInArrow(ta.by_slice("token_ids", work), schema)

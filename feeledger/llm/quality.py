@@ -69,7 +69,9 @@ def _measure(batch: pa.RecordBatch) -> pa.RecordBatch:
     data, offsets = ta.ended_texts(texts)
 
     def per_text(flags: np.ndarray, edges: np.ndarray) -> np.ndarray:
-        return np.diff(np.concatenate(([0], np.cumsum(flags, dtype=np.int64)))[edges])
+        sums = np.zeros(len(flags) + 1, np.int64)
+        np.cumsum(flags, out=sums[1:])
+        return np.diff(sums[edges])
 
     line_ends = np.flatnonzero(data == 0x0A) + 1
     lines = np.concatenate(([0], line_ends))

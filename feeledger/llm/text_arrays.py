@@ -92,8 +92,13 @@ def split_words(texts: pa.Array, is_word: np.ndarray, lower: bool = False) -> Wo
 
 
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each part's texts hold about ``most`` bytes at most, or are one text."""
-    sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+    """Cut a batch so that each part's texts hold about ``most`` bytes at most, or are one text.
+
+    The column may also hold lists of token ids, which count four bytes each.
+    """
+    values = batch.column(column)
+    sizes = pc.binary_length(values) if not pa.types.is_nested(values.type) else pc.multiply(pc.list_value_length(values), 4)
+    sizes = sizes.fill_null(0).to_numpy(zero_copy_only=False)
     part = np.cumsum(sizes, dtype=np.int64) // most
     starts = np.flatnonzero(np.diff(part, prepend=-1))
     for start, end in zip(starts, [*starts[1:], len(batch)], strict=True):
@@ -101,11 +106,16 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
 
 
 def by_slice(column: str, work: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable:
-    """A function for ``mapInArrow`` that applies ``work`` to each slice of the batches."""
+    """A function for ``mapInArrow`` that applies ``work`` to each slice of the batches.
+
+    Spark keeps Python workers for later tasks, and Arrow keeps what it has freed, so
+    that is given back after each batch.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, column):
                 yield work(part)
+            pa.default_memory_pool().release_unused()
 
     return run

@@ -7,10 +7,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from feeledger.llm import bpe, licenses, quality, queries, token_files
+from feeledger.llm import bpe, licenses, quality, queries, text_arrays, token_files
 from feeledger.plans.storage import run_folder
 
 # Made-up texts: blanks, odd characters, special tokens, repeats, licence phrases.
@@ -151,3 +152,10 @@ def test_empty_tables(spark):
     folder = run_folder(spark, "tokens")
     token_files.write_tokens(none, folder, queries.tokenizer_file(), 2)
     assert token_files.read_tokens(spark, folder).isEmpty()
+
+
+def test_lists_of_token_ids_are_sliced_by_size():
+    lists = pa.array([[1] * 600, None, [], [2] * 500, [3] * 3000, [4]], pa.list_(pa.int32()))
+    parts = list(text_arrays.slices(pa.record_batch([lists], ["token_ids"]), "token_ids", 4000))
+    assert [row for part in parts for row in part.column(0).to_pylist()] == lists.to_pylist()
+    assert [len(part) for part in parts] == [3, 1, 2]
